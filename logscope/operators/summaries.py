@@ -19,14 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _shrink(counts: pd.Series, capacity: int) -> pd.Series:
-    if len(counts) <= capacity:
-        return counts
-    ordered = counts.sort_values(ascending=False, kind="stable")
-    cut = ordered.iloc[capacity]
-    return ordered.iloc[:capacity] - cut
-
-
 def frequent_values(frame: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
     """Estimated counts of the most frequent non-null values of ``column``.
 
@@ -37,6 +29,14 @@ def frequent_values(frame: DataFrame, column: str, capacity: int = 2000) -> Data
     """
     value_type = frame.schema[column].dataType.simpleString()
 
+    # Defined inside so that the task function is shipped by value and
+    # needs nothing but pandas on the executors.
+    def shrink(counts: pd.Series) -> pd.Series:
+        if len(counts) <= capacity:
+            return counts
+        ordered = counts.sort_values(ascending=False, kind="stable")
+        return ordered.iloc[:capacity] - ordered.iloc[capacity]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = pd.Series(dtype="int64")
         seen = 0
@@ -47,8 +47,8 @@ def frequent_values(frame: DataFrame, column: str, capacity: int = 2000) -> Data
                 continue
             counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
             if len(counts) > 2 * capacity:
-                counts = _shrink(counts, capacity)
-        counts = _shrink(counts, capacity)
+                counts = shrink(counts)
+        counts = shrink(counts)
         if len(counts):
             yield pd.DataFrame(
                 {"value": counts.index, "est": counts.to_numpy(dtype="int64"), "seen": 0}

@@ -64,6 +64,9 @@ def page_counts_of(lines: DataFrame) -> DataFrame:
     return lines.groupBy(url_page(F.col("line")).alias("page")).agg(F.count(F.lit(1)).alias("visits"))
 
 
+PAGE_COUNTS_SQL = _BASE + "SELECT page, count(*) AS visits FROM visits GROUP BY page"
+
+
 def page_popularity_of(lines: DataFrame) -> DataFrame:
     """Pages numbered by visits descending, then page ascending (``page, visits, position``)."""
     return number_rows(page_counts_of(lines), _PAGE_ORDER).select("page", "visits", "position")
