@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Four dot-separated groups of one to three ASCII digits, nothing else.
-IPV4_TEXT_PATTERN = r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$"
+# One group of one to three ASCII digits with a value from 0 to 255
+# (leading zeros allowed), and four such groups separated by dots.
+OCTET_PATTERN = r"(?:[01]?[0-9]{1,2}|2[0-4][0-9]|25[0-5])"
+IPV4_TEXT_PATTERN = rf"^{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}$"
 
 
 def ipv4_number(ip: Column) -> Column:
@@ -16,13 +18,15 @@ def ipv4_number(ip: Column) -> Column:
     Leading zeros are decimal, so ``010.0.0.1`` is 167772161. Padding,
     a trailing dot, three groups, IPv6 text and letters all give NULL.
     """
-    octets = F.split(ip, r"\.", -1)
-    parts = [F.get(octets, i).try_cast("long") for i in range(4)]
-    in_range = parts[0] <= 255
-    for p in parts[1:]:
-        in_range = in_range & (p <= 255)
+    octets = [
+        F.substring_index(ip, ".", 1),
+        F.substring_index(F.substring_index(ip, ".", 2), ".", -1),
+        F.substring_index(F.substring_index(ip, ".", 3), ".", -1),
+        F.substring_index(ip, ".", -1),
+    ]
+    parts = [o.try_cast("long") for o in octets]
     number = parts[0] * 16777216 + parts[1] * 65536 + parts[2] * 256 + parts[3]
-    return F.when(ip.rlike(IPV4_TEXT_PATTERN) & in_range, number)
+    return F.when(ip.rlike(IPV4_TEXT_PATTERN), number)
 
 
 def ipv4_text(number: Column) -> Column:

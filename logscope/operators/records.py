@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logscope.functions.fields import field, split_fields
+from logscope.functions.fields import field, leading_field, split_fields
 from logscope.functions.ipv4 import ipv4_number
 from logscope.functions.products import product_fields
 from logscope.functions.times import compact_utc_time
@@ -33,12 +33,14 @@ def parse_access_lines(frame: DataFrame, line: str = "line") -> DataFrame:
     field 1 the client address text (NULL when the line has no separator),
     and ``ip_num`` its number (NULL unless a valid dotted IPv4 address).
     """
-    parts = split_fields(F.col(line), ACCESS_SEPARATOR)
-    ip = field(parts, 1)
+    text = F.col(line)
+    staged = frame.withColumn("ip", leading_field(text, ACCESS_SEPARATOR, 1)).withColumn(
+        "_time_text", leading_field(text, ACCESS_SEPARATOR, 0)
+    )
     return (
-        frame.withColumn("event_time", compact_utc_time(field(parts, 0)))
-        .withColumn("ip", ip)
-        .withColumn("ip_num", ipv4_number(ip))
+        staged.withColumn("event_time", compact_utc_time(F.col("_time_text")))
+        .withColumn("ip_num", ipv4_number(F.col("ip")))
+        .drop("_time_text")
     )
 
 
@@ -53,39 +55,57 @@ def access_line_reason(line: Column, ip_num: Column, event_time: Column) -> Colu
 
 def client_numbers(frame: DataFrame, line: str = "line") -> DataFrame:
     """Add only ``ip_num`` (the client address number) to access lines."""
-    parts = split_fields(F.col(line), ACCESS_SEPARATOR)
-    return frame.withColumn("ip_num", ipv4_number(field(parts, 1)))
+    staged = frame.withColumn("_ip", leading_field(F.col(line), ACCESS_SEPARATOR, 1))
+    return staged.withColumn("ip_num", ipv4_number(F.col("_ip"))).drop("_ip")
 
 
-def _plain_bound(text: Column) -> Column:
-    """A rule bound: plain decimal digits no greater than the largest IPv4 number."""
-    value = text.try_cast("long")
-    return F.when(text.rlike("^[0-9]+$") & (value <= MAX_IPV4), value)
+def _rule_fields(frame: DataFrame, line: str, keep: tuple[str, ...]) -> DataFrame:
+    """Split rule lines and type the two bounds, as flat columns ``_n, _s, _e, _p``.
+
+    A bound is NULL unless it is plain decimal digits no greater than the
+    largest IPv4 number. Staging the typed fields as columns keeps each
+    later check a small expression over them.
+    """
+    parts = split_fields(F.col(line), RULE_SEPARATOR)
+    staged = frame.select(*keep, parts.alias("_f"))
+    bounds = []
+    for name, index in (("_s", 2), ("_e", 3)):
+        text = field(F.col("_f"), index)
+        value = text.try_cast("long")
+        bounds.append(F.when(text.rlike("^[0-9]+$") & (value <= MAX_IPV4), value).alias(name))
+    return staged.select(
+        *keep,
+        F.size("_f").alias("_n"),
+        *bounds,
+        field(F.col("_f"), 6).alias("_p"),
+    )
 
 
 def parse_rule_lines(frame: DataFrame, line: str = "line") -> DataFrame:
-    """Add ``start_ip``, ``end_ip``, ``province`` and ``reason`` to raw rule lines.
+    """Rule lines with ``start_ip``, ``end_ip``, ``province`` and ``reason``.
 
     Fields 2 and 3 are the inclusive bounds and field 6 the province, kept
     exactly as written. ``reason`` is NULL for a well-formed rule and
     otherwise the first failing check of :data:`RULE_REASONS`; the typed
-    columns are NULL for malformed lines.
+    columns are NULL for malformed lines. All columns of ``frame`` are kept.
     """
-    parts = split_fields(F.col(line), RULE_SEPARATOR)
-    start, end, province = _plain_bound(field(parts, 2)), _plain_bound(field(parts, 3)), field(parts, 6)
+    fields = _rule_fields(frame, line, tuple(frame.columns))
+    s, e, p = F.col("_s"), F.col("_e"), F.col("_p")
     reason = (
-        F.when(F.coalesce(F.size(parts), F.lit(0)) < 7, F.lit("too_few_fields"))
-        .when(start.isNull(), F.lit("bad_start"))
-        .when(end.isNull(), F.lit("bad_end"))
-        .when(start > end, F.lit("inverted"))
-        .when(province == "", F.lit("empty_province"))
+        F.when(F.coalesce(F.col("_n"), F.lit(0)) < 7, F.lit("too_few_fields"))
+        .when(s.isNull(), F.lit("bad_start"))
+        .when(e.isNull(), F.lit("bad_end"))
+        .when(s > e, F.lit("inverted"))
+        .when(p == "", F.lit("empty_province"))
     )
-    ok = reason.isNull()
-    return (
-        frame.withColumn("reason", reason)
-        .withColumn("start_ip", F.when(ok, start))
-        .withColumn("end_ip", F.when(ok, end))
-        .withColumn("province", F.when(ok, province))
+    with_reason = fields.withColumn("reason", reason)
+    ok = F.col("reason").isNull()
+    return with_reason.select(
+        *frame.columns,
+        "reason",
+        F.when(ok, s).alias("start_ip"),
+        F.when(ok, e).alias("end_ip"),
+        F.when(ok, p).alias("province"),
     )
 
 
@@ -93,10 +113,15 @@ def well_formed_rules(rule_lines: DataFrame, line: str = "line") -> DataFrame:
     """Distinct well-formed rules ``(start_ip, end_ip, province)`` from raw rule lines.
 
     Malformed lines are skipped; identical rules count once however many
-    lines carry them.
+    lines carry them. The checks are those of :func:`parse_rule_lines`,
+    written as one flat filter.
     """
-    parsed = parse_rule_lines(rule_lines.select(line), line)
-    return parsed.where(F.col("reason").isNull()).select("start_ip", "end_ip", "province").distinct()
+    fields = _rule_fields(rule_lines, line, ())
+    s, e, p = F.col("_s"), F.col("_e"), F.col("_p")
+    usable = (F.col("_n") >= 7) & (s <= e) & (p != "")
+    return fields.where(usable).select(
+        s.alias("start_ip"), e.alias("end_ip"), p.alias("province")
+    ).distinct()
 
 
 def parse_visit_urls(frame: DataFrame, line: str = "line") -> DataFrame:
