@@ -22,6 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SHIFT = 16
+# Disjoint rules expand to at most R + 2**(32 - shift) bin rows, so the
+# shift is kept at 12 or more (at most about a million extra rows).
+MIN_SHIFT = 12
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 MISS_LABEL = "unknow"
 
@@ -90,6 +93,8 @@ def build_range_index(
     ``allow_broadcast`` is set. Otherwise lookups shuffle both sides on the
     bin and the rules stay distributed.
     """
+    if not MIN_SHIFT <= shift <= 32:
+        raise ValueError(f"shift must be between {MIN_SHIFT} and 32 so the bins stay bounded")
     binned = expand_to_bins(rules, shift)
     stats = (
         binned.withColumn("overlaps", overlap_flags(binned))
