@@ -20,7 +20,9 @@ from logscope.sources.storage import ensure_checkpoint_dir, read_existing, run_f
 from logscope.sources.tables import read_table
 
 _BASE = with_ctes(PRODUCTS_CTE)
-_SALES_ORDER = [F.col("amount").desc(), F.col("price").asc(), F.col("name").asc()]
+def _sales_order() -> list:
+    """Ordering columns, built on call so importing needs no Spark session."""
+    return [F.col("amount").desc(), F.col("price").asc(), F.col("name").asc()]
 _PRODUCT_COLUMNS = ("line", "reported_at", "source")
 
 
@@ -66,7 +68,7 @@ MALFORMED_PRODUCT_LINES_SQL = _BASE + (
 def products_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All well-formed reports sorted by amount desc, price asc, name asc, numbered 1..n."""
     goods = well_formed_products(_reports(spark, data_dir))
-    return number_rows(goods, _SALES_ORDER).select("name", "price", "amount", "position")
+    return number_rows(goods, _sales_order()).select("name", "price", "amount", "position")
 
 
 PRODUCTS_BY_SALES_SQL = _BASE + (
@@ -78,7 +80,7 @@ PRODUCTS_BY_SALES_SQL = _BASE + (
 def top_products_by_sales(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` reports with the most units sold, cheaper first on ties."""
     goods = well_formed_products(_reports(spark, data_dir))
-    return top_k(goods, _SALES_ORDER, k).select("name", "price", "amount", "position")
+    return top_k(goods, _sales_order(), k).select("name", "price", "amount", "position")
 
 
 TOP_PRODUCTS_BY_SALES_SQL = _BASE + (

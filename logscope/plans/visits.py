@@ -25,7 +25,9 @@ from logscope.sources.storage import run_folder
 from logscope.sources.tables import read_table
 
 _BASE = with_ctes(VISITS_CTE)
-_PAGE_ORDER = [F.col("visits").desc(), F.col("page").asc()]
+def _page_order() -> list:
+    """Ordering columns, built on call so importing needs no Spark session."""
+    return [F.col("visits").desc(), F.col("page").asc()]
 
 
 def _visit_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -69,7 +71,7 @@ PAGE_COUNTS_SQL = _BASE + "SELECT page, count(*) AS visits FROM visits GROUP BY
 
 def page_popularity_of(lines: DataFrame) -> DataFrame:
     """Pages numbered by visits descending, then page ascending (``page, visits, position``)."""
-    return number_rows(page_counts_of(lines), _PAGE_ORDER).select("page", "visits", "position")
+    return number_rows(page_counts_of(lines), _page_order()).select("page", "visits", "position")
 
 
 def page_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,7 +202,7 @@ def top_pages_per_subject_of(lines: DataFrame, n: int = 4) -> DataFrame:
     than any other.
     """
     counts = subject_page_counts_of(lines)
-    return top_n_per_group(counts, ["subject"], _PAGE_ORDER, n).select("subject", "page", "visits", "rank")
+    return top_n_per_group(counts, ["subject"], _page_order(), n).select("subject", "page", "visits", "rank")
 
 
 def top_pages_per_subject(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,8 +234,8 @@ def top_pages_per_subject_fused_of(lines: DataFrame, n: int = 4, buckets: int |
     bucket = F.pmod(F.xxhash64("page"), F.lit(parts))
     spread = visits.withColumn("_bucket", bucket).repartition(parts, "subject", "_bucket")
     counts = spread.groupBy("subject", "_bucket", "page").agg(F.count(F.lit(1)).alias("visits"))
-    local_best = top_n_per_group(counts, ["subject", "_bucket"], _PAGE_ORDER, n, name="_local")
-    ranked = top_n_per_group(local_best, ["subject"], _PAGE_ORDER, n)
+    local_best = top_n_per_group(counts, ["subject", "_bucket"], _page_order(), n, name="_local")
+    ranked = top_n_per_group(local_best, ["subject"], _page_order(), n)
     return ranked.select("subject", "page", "visits", "rank")
 
 
@@ -264,7 +266,7 @@ def top_pages_per_subject_daily(spark: SparkSession, data_dir: str, n: int = 3)
     visits = subject_pages(_visit_lines(spark, data_dir, "seen_at"), keep=("seen_at",))
     visits = visits.where(F.col("seen_at").isNotNull()).withColumn("seen_date", utc_date(F.col("seen_at")))
     counts = visits.groupBy("seen_date", "subject", "page").agg(F.count(F.lit(1)).alias("visits"))
-    ranked = top_n_per_group(counts, ["seen_date", "subject"], _PAGE_ORDER, n)
+    ranked = top_n_per_group(counts, ["seen_date", "subject"], _page_order(), n)
     return ranked.select("seen_date", "subject", "page", "visits", "rank")
 
 

@@ -44,7 +44,9 @@ from logscope.streaming.core import (
 )
 
 AVAILABLE_NOW = {"availableNow": True}
-_PAGE_ORDER = [F.col("visits").desc(), F.col("page").asc()]
+def _page_order() -> list:
+    """Ordering columns, built on call so importing needs no Spark session."""
+    return [F.col("visits").desc(), F.col("page").asc()]
 
 
 def _sink(frame: DataFrame, out_dir: str, name: str, trigger: Mapping):
@@ -193,7 +195,7 @@ def _ranking_writer(path: str, n: int):
             previous = latest_version(versions.where(F.col("batch_id") < batch_id))
             kept = previous.select("subject", "page", "visits").join(changes, ["subject", "page"], "left_anti")
             candidates = kept.unionByName(changes)
-        ranked = top_n_per_group(candidates, ["subject"], _PAGE_ORDER, n)
+        ranked = top_n_per_group(candidates, ["subject"], _page_order(), n)
         ensure_checkpoint_dir(spark)
         ranked = ranked.checkpoint(eager=True)
         (
