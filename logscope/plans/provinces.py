@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logscope.functions.fields import field, split_fields
 from logscope.functions.ipv4 import ipv4_prefix16, ipv4_text
 from logscope.functions.times import utc_date, utc_hour
 from logscope.operators.ranges import RangeIndex, build_range_index, lookup_ranges
@@ -56,11 +57,13 @@ def province_rollup(
     keys: tuple[str, ...] = (),
     distinct_ips: bool = False,
     approx_rsd: float | None = None,
+    sum_of: str | None = None,
 ) -> DataFrame:
     """Count lines (``visits``) per ``province`` and ``keys``; lines carry ``ip_num``.
 
     ``distinct_ips`` adds the exact number of distinct valid address numbers
-    and ``approx_rsd`` an HyperLogLog++ estimate of it (``distinct_ips_est``).
+    and ``approx_rsd`` an HyperLogLog++ estimate of it (``distinct_ips_est``);
+    ``sum_of`` names a numeric column whose total is added under the same name.
     With a broadcast index each line is looked up in its scan task; otherwise
     lines are first reduced to one row per (address, keys) before the
     shuffled lookup.
@@ -70,12 +73,19 @@ def province_rollup(
         aggs: list[Column] = [F.count(F.lit(1)).alias("visits")]
         if distinct_ips:
             aggs.append(F.count_distinct("ip_num").alias("distinct_ips"))
+        if sum_of is not None:
+            aggs.append(F.sum(sum_of).alias(sum_of))
     else:
-        reduced = lines.groupBy("ip_num", *keys).agg(F.count(F.lit(1)).alias("_lines"))
+        partial = [F.count(F.lit(1)).alias("_lines")]
+        if sum_of is not None:
+            partial.append(F.sum(sum_of).alias(sum_of))
+        reduced = lines.groupBy("ip_num", *keys).agg(*partial)
         looked = lookup_ranges(reduced, "ip_num", index)
         aggs = [F.sum("_lines").alias("visits")]
         if distinct_ips:
             aggs.append(F.count("ip_num").alias("distinct_ips"))
+        if sum_of is not None:
+            aggs.append(F.sum(sum_of).alias(sum_of))
     if approx_rsd is not None:
         aggs.append(F.approx_count_distinct("ip_num", approx_rsd).alias("distinct_ips_est"))
     return looked.groupBy("province", *keys).agg(*aggs)
@@ -362,3 +372,57 @@ def approx_heavy_hitter_ips(
     return hits.select(
         F.col("value").alias("ip_num"), ipv4_text(F.col("value")).alias("ip"), F.col("est").alias("est_visits")
     )
+
+
+def _access_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access lines as ``ip_num``, ``event_time`` and the split fields ``_f``."""
+    lines = read_table(spark, data_dir, "access_log").select("line")
+    parsed = parse_access_lines(lines)
+    return parsed.select("ip_num", "event_time", split_fields(F.col("line"), "|").alias("_f"))
+
+
+def status_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines per province and HTTP status class (``2xx`` ... ``5xx``) from field 4.
+
+    A missing field or a status that is not three digits starting 1-5 has
+    a NULL class; every line counts once.
+    """
+    index = rule_index(spark, data_dir)
+    status = field(F.col("_f"), 4)
+    klass = F.when(status.rlike("^[1-5][0-9][0-9]$"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
+    lines = _access_fields(spark, data_dir).select("ip_num", klass.alias("status_class"))
+    out = province_rollup(lines, index, keys=("status_class",))
+    return out.select("province", "status_class", "visits")
+
+
+STATUS_BY_PROVINCE_SQL = _BASE + r"""
+, statuses AS (
+  SELECT province, string_split(line, '|')[5] AS status FROM attributed
+)
+SELECT province, CASE WHEN regexp_full_match(status, '[1-5][0-9][0-9]') THEN substr(status, 1, 1) || 'xx' END
+       AS status_class, count(*) AS visits
+FROM statuses GROUP BY ALL"""
+
+
+def bytes_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and bytes served (field 5) per UTC event day and province.
+
+    Lines without a valid event time are left out; a byte count that is
+    not plain digits adds nothing to ``bytes`` but the line still counts.
+    """
+    index = rule_index(spark, data_dir)
+    size_text = field(F.col("_f"), 5)
+    size = F.when(size_text.rlike("^[0-9]{1,18}$"), size_text.try_cast("long"))
+    lines = _access_fields(spark, data_dir).where(F.col("event_time").isNotNull())
+    lines = lines.select("ip_num", utc_date(F.col("event_time")).alias("event_date"), size.alias("bytes"))
+    out = province_rollup(lines, index, keys=("event_date",), sum_of="bytes")
+    return out.select("event_date", "province", "visits", "bytes")
+
+
+BYTES_BY_PROVINCE_DAILY_SQL = _BASE + r"""
+, sized AS (
+  SELECT province, event_time, string_split(line, '|')[6] AS size FROM attributed WHERE event_time IS NOT NULL
+)
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS event_date, province, count(*) AS visits,
+       sum(CASE WHEN regexp_full_match(size, '[0-9]{1,18}') THEN TRY_CAST(size AS BIGINT) END) AS bytes
+FROM sized GROUP BY 1, 2"""
