@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +47,10 @@ class RangeIndex:
     bin_rows: int
     estimated_bytes: int
 
+    def release(self) -> None:
+        """Drop the persisted bin rows; later lookups recompute them from the rules."""
+        self.bins.unpersist()
+
 
 def expand_to_bins(rules: DataFrame, shift: int = DEFAULT_SHIFT) -> DataFrame:
     """One row per (rule, bin it touches), with the bin in column ``bin``."""
@@ -84,9 +89,14 @@ def build_range_index(
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
     allow_broadcast: bool = True,
 ) -> RangeIndex:
-    """Check distinct rules ``(start_ip, end_ip, province)`` and prepare them for lookups.
-
-    Raises :class:`OverlappingRulesError` when two distinct rules share an
+    """Check rules ``(start_ip, end_ip, province)`` and prepare them for lookups.
+
+    Repeated rules are allowed and count once: the bin rows are shuffled
+    once on the bin, de-duplicated there, and checked by the per-bin window
+    on the same partitioning, so the whole check costs a single exchange.
+    The checked bin rows are persisted (memory, then disk), so lookups reuse
+    them instead of parsing the rules again; :meth:`RangeIndex.release`
+    frees them once the lookups are done. Raises :class:`OverlappingRulesError` when two distinct rules share an
     address, since a join would then count such an address twice. The same
     job counts the expanded bin rows and label bytes; the rules are
     broadcast only when that measured size is below ``broadcast_limit`` and
@@ -95,10 +105,11 @@ def build_range_index(
     """
     if not MIN_SHIFT <= shift <= 32:
         raise ValueError(f"shift must be between {MIN_SHIFT} and 32 so the bins stay bounded")
-    binned = expand_to_bins(rules, shift)
+    expanded = expand_to_bins(rules.select("start_ip", "end_ip", "province"), shift)
+    binned = expanded.repartition("bin").dropDuplicates(["bin", "start_ip", "end_ip", "province"])
+    checked = binned.withColumn("overlaps", overlap_flags(binned)).persist(StorageLevel.MEMORY_AND_DISK)
     stats = (
-        binned.withColumn("overlaps", overlap_flags(binned))
-        .agg(
+        checked.agg(
             F.count(F.lit(1)).alias("bin_rows"),
             F.count_if("overlaps").alias("overlaps"),
             F.coalesce(F.sum(F.octet_length("province")), F.lit(0)).alias("label_bytes"),
@@ -106,13 +117,14 @@ def build_range_index(
         .first()
     )
     if stats["overlaps"]:
+        checked.unpersist()
         raise OverlappingRulesError(
             f"{stats['overlaps']} rule rows overlap another rule; fix the rule set first"
         )
     estimated = int(stats["bin_rows"]) * _BIN_ROW_BYTES + int(stats["label_bytes"])
     broadcast = allow_broadcast and estimated <= broadcast_limit
     return RangeIndex(
-        bins=binned.select(
+        bins=checked.select(
             F.col("bin").alias("_r_bin"),
             F.col("start_ip").alias("_r_start"),
             F.col("end_ip").alias("_r_end"),

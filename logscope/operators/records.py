@@ -109,19 +109,19 @@ def parse_rule_lines(frame: DataFrame, line: str = "line") -> DataFrame:
     )
 
 
-def well_formed_rules(rule_lines: DataFrame, line: str = "line") -> DataFrame:
-    """Distinct well-formed rules ``(start_ip, end_ip, province)`` from raw rule lines.
+def well_formed_rules(rule_lines: DataFrame, line: str = "line", distinct: bool = True) -> DataFrame:
+    """Well-formed rules ``(start_ip, end_ip, province)`` from raw rule lines.
 
-    Malformed lines are skipped; identical rules count once however many
-    lines carry them. The checks are those of :func:`parse_rule_lines`,
-    written as one flat filter.
+    Malformed lines are skipped; with ``distinct`` identical rules count
+    once however many lines carry them (the range index de-duplicates on
+    its own partitioning, so it asks for ``distinct=False``). The checks
+    are those of :func:`parse_rule_lines`, written as one flat filter.
     """
     fields = _rule_fields(rule_lines, line, ())
     s, e, p = F.col("_s"), F.col("_e"), F.col("_p")
     usable = (F.col("_n") >= 7) & (s <= e) & (p != "")
-    return fields.where(usable).select(
-        s.alias("start_ip"), e.alias("end_ip"), p.alias("province")
-    ).distinct()
+    rules = fields.where(usable).select(s.alias("start_ip"), e.alias("end_ip"), p.alias("province"))
+    return rules.distinct() if distinct else rules
 
 
 def parse_visit_urls(frame: DataFrame, line: str = "line") -> DataFrame:

@@ -35,7 +35,7 @@ _BASE = with_ctes(RULES_CTE, ACCESS_CTE, ATTRIBUTED_CTE)
 
 def rule_index(spark: SparkSession, data_dir: str, allow_broadcast: bool = True) -> RangeIndex:
     """Parse, check and index the rules of ``data_dir``."""
-    rules = well_formed_rules(read_table(spark, data_dir, "ip_rules"))
+    rules = well_formed_rules(read_table(spark, data_dir, "ip_rules"), distinct=False)
     return build_range_index(rules, allow_broadcast=allow_broadcast)
 
 
