@@ -50,7 +50,7 @@ def test_streams_survive_restarts_and_match_batch_results(spark, sf0001):
     out = {name: tempfile.mkdtemp(prefix=f"{name}-") for name in ("counts", "top", "ingest", "dedupe", "table", "hourly")}
     for add in adders:
         add()
-        # Each round is a fresh start on the same folders: a stop and restart.
+        # Each pass is a fresh start on the same folders: a stop and restart.
         streams.run_to_end(streams.start_visits_by_province_stream(spark, data, out["counts"]))
         streams.run_to_end(streams.start_top_pages_per_subject_stream(spark, data, out["top"]))
         for query in streams.start_ingest_access_log_stream(spark, data, out["ingest"]):
