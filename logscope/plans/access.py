@@ -85,17 +85,13 @@ def ingest_access_lines(lines: DataFrame, out_dir: str) -> None:
 
     Both writes overwrite what was there, and Spark's file commit protocol
     makes each of them all-or-nothing, so rerunning after a failure neither
-    loses nor repeats rows. Rows are clustered by event date before the
-    write so each task writes few date folders.
+    loses nor repeats rows. The log arrives roughly in time order, so each
+    scan task holds lines of one or two event dates and writes that many
+    files; no shuffle of the log is needed to keep files few.
     """
     classified = classify_access_lines(lines)
     typed = classified.where(F.col("reason").isNull()).select(*TYPED_COLUMNS)
-    (
-        typed.repartitionByRange("event_date", "received_at")
-        .write.mode("overwrite")
-        .partitionBy("event_date")
-        .parquet(f"{out_dir}/typed")
-    )
+    typed.write.mode("overwrite").partitionBy("event_date").parquet(f"{out_dir}/typed")
     classified.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(
         f"{out_dir}/quarantine"
     )

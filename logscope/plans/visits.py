@@ -335,16 +335,12 @@ def ingest_visit_lines(lines: DataFrame, out_dir: str) -> None:
     UTC date of ``seen_at`` (NULL dates get their own folder). Malformed
     lines go to the quarantine only. Both writes overwrite and commit
     atomically, so a rerun after a failure neither loses nor repeats rows.
+    Visits arrive roughly in time order, so each task writes few date
+    folders without a shuffle.
     """
     parsed = parse_visit_fields(lines.select("line", "seen_at"))
     typed = parsed.where(~F.col("malformed")).withColumn("seen_date", utc_date(F.col("seen_at")))
-    (
-        typed.select(*VISIT_COLUMNS)
-        .repartitionByRange("seen_date", "seen_at")
-        .write.mode("overwrite")
-        .partitionBy("seen_date")
-        .parquet(f"{out_dir}/typed")
-    )
+    typed.select(*VISIT_COLUMNS).write.mode("overwrite").partitionBy("seen_date").parquet(f"{out_dir}/typed")
     parsed.where("malformed").select("line", "seen_at").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
 
 
