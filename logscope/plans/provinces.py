@@ -120,6 +120,21 @@ def attribute_access_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 ATTRIBUTE_ACCESS_LINES_SQL = _BASE + "SELECT line, received_at, ip_num, province FROM attributed"
 
 
+def attribute_access_lines_large_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every access line with its province, the rules staying distributed.
+
+    Lines meet the rule bins in a sort-merge join on the bin; a bin holding
+    a very busy address is split across tasks by adaptive skew handling,
+    with the few rule rows of that bin copied to each piece.
+    """
+    index = rule_index(spark, data_dir, allow_broadcast=False)
+    lines = access_numbers(spark, data_dir, "line", "received_at")
+    return lookup_ranges(lines, "ip_num", index).select("line", "received_at", "ip_num", "province")
+
+
+ATTRIBUTE_ACCESS_LINES_LARGE_RULES_SQL = ATTRIBUTE_ACCESS_LINES_SQL
+
+
 def visits_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines per UTC event date and province; lines without a valid time have a NULL date."""
     index = rule_index(spark, data_dir)

@@ -69,6 +69,11 @@ def page_counts_of(lines: DataFrame) -> DataFrame:
 PAGE_COUNTS_SQL = _BASE + "SELECT page, count(*) AS visits FROM visits GROUP BY page"
 
 
+def page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per page over the whole visit log; equal pages on different hosts are merged."""
+    return page_counts_of(_visit_lines(spark, data_dir))
+
+
 def page_popularity_of(lines: DataFrame) -> DataFrame:
     """Pages numbered by visits descending, then page ascending (``page, visits, position``)."""
     return number_rows(page_counts_of(lines), _page_order()).select("page", "visits", "position")
@@ -98,6 +103,24 @@ def subject_page_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 SUBJECT_PAGE_COUNTS_SQL = _BASE + "SELECT subject, page, count(*) AS visits FROM good_visits GROUP BY ALL"
 
 
+def partition_by_subject_of(counts: DataFrame) -> DataFrame:
+    """The same rows, hash-partitioned so that all rows of a subject share one partition.
+
+    Two subjects may share a partition. This is the layout a per-subject
+    consumer (such as a writer of one file per subject) needs; the rows and
+    values are unchanged.
+    """
+    return counts.repartition("subject")
+
+
+def partition_by_subject(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject and page visit counts, laid out with each subject in a single partition."""
+    return partition_by_subject_of(subject_page_counts_of(_visit_lines(spark, data_dir)))
+
+
+PARTITION_BY_SUBJECT_SQL = SUBJECT_PAGE_COUNTS_SQL
+
+
 def distinct_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct subjects of well-formed visit lines."""
     return subject_pages(_visit_lines(spark, data_dir)).select("subject").distinct()

@@ -103,3 +103,13 @@ def test_province_counts_and_overlap_failure(spark):
     )
     with pytest.raises(OverlappingRulesError):
         provinces.visits_by_province(spark, bad).collect()
+
+
+def test_partition_by_subject_keeps_each_subject_in_one_partition(spark, visit_folder):
+    from pyspark.sql import functions as F
+
+    laid_out = visits.partition_by_subject(spark, visit_folder)
+    tagged = laid_out.withColumn("part", F.spark_partition_id())
+    spread = tagged.groupBy("subject").agg(F.countDistinct("part").alias("parts")).collect()
+    assert {r["subject"]: r["parts"] for r in spread} == {"bigdata": 1, "javaee": 1, "front": 1}
+    assert sorted((r["subject"], r["page"], r["visits"]) for r in laid_out.collect()) == sorted(VISIT_COUNTS)
