@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.sources.storage import ensure_checkpoint_dir
+
 
 def frequent_values(frame: DataFrame, column: str, capacity: int = 2000) -> DataFrame:
     """Estimated counts of the most frequent non-null values of ``column``.
@@ -58,6 +60,11 @@ def frequent_values(frame: DataFrame, column: str, capacity: int = 2000) -> Data
     summaries = frame.select(column).mapInPandas(
         summarize, f"value {value_type}, est long, seen long"
     )
+    # The summaries feed both the merged estimates and the grand total;
+    # checkpointing them (at most ``capacity`` rows per task) keeps the
+    # input from being scanned and summarized twice.
+    ensure_checkpoint_dir(frame.sparkSession)
+    summaries = summaries.checkpoint(eager=True)
     merged = summaries.groupBy("value").agg(F.sum("est").alias("est"), F.sum("seen").alias("seen"))
     total = merged.agg(F.sum("seen").alias("total"))
     return merged.where(F.col("value").isNotNull()).drop("seen").crossJoin(F.broadcast(total))
