@@ -165,12 +165,15 @@ VISITS_BY_PROVINCE_HOURLY_SQL = _BASE + (
 
 
 def province_visit_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each province's lines and their share of all access lines."""
+    """Each province's lines and their share of all access lines.
+
+    The total comes from a window over the per-province counts, one row
+    per province named by the rules plus ``unknow``, so the log is scanned
+    once and the window's single partition is bounded by the rule set.
+    """
     counts = visits_by_province(spark, data_dir)
-    total = counts.agg(F.sum("visits").alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).select(
-        "province", "visits", (F.col("visits") / F.col("_total")).alias("share")
-    )
+    total = F.sum("visits").over(Window.partitionBy())
+    return counts.select("province", "visits", (F.col("visits") / total).alias("share"))
 
 
 PROVINCE_VISIT_SHARE_SQL = _BASE + (
