@@ -92,7 +92,7 @@ def encode_texts(documents: DataFrame, rank_file: str, pattern: str = PATTERN) -
     shared = context.broadcast((ranks, _merges(ranks)))
     pieces = (
         documents.select("text")
-        .mapInArrow(_distinct_pieces, "key long, piece binary")
+        .mapInArrow(distinct_pieces, "key long, piece binary")
         .groupBy("key")
         .agg(F.first("piece").alias("piece"))
     )
@@ -118,7 +118,7 @@ def decode_tokens(tokens: DataFrame, rank_file: str) -> DataFrame:
     return rows.mapInArrow(lambda batches: _decode(batches, shared.value), schema)
 
 
-def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def text_pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of all texts, start and end of each piece, and the first piece of each text.
 
     A piece is a word with the white space before it. A word that ends in
@@ -141,11 +141,11 @@ _SPACE_ENDS = np.zeros(256, bool)
 _SPACE_ENDS[[*range(0x80, 0x8B), 0x9F, 0xA8, 0xA9, 0xAF]] = True
 
 
-def _distinct_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def distinct_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pieces that this task has not met before, with their hashes."""
     seen = np.zeros(0, np.uint64)
     for batch in slices(batches, "text"):
-        data, starts, ends, _ = _pieces(batch.column("text"))
+        data, starts, ends, _ = text_pieces(batch.column("text"))
         keys, first = np.unique(span_hashes(data, starts, ends), return_index=True)
         new = ~np.isin(keys, seen, assume_unique=True)
         keys, first = keys[new], first[new]
@@ -201,7 +201,7 @@ def _contracted(engine: duckdb.DuckDBPyConnection, words: list[bytes], letters:
 def _look_up(batches: Iterator[pa.RecordBatch], files: list[tuple[int, str]]) -> Iterator[pa.RecordBatch]:
     table = SortedFiles(files)
     for batch in slices(batches, "text"):
-        data, starts, ends, first = _pieces(batch.column("text"))
+        data, starts, ends, first = text_pieces(batch.column("text"))
         keys, where = np.unique(span_hashes(data, starts, ends).view(np.int64), return_inverse=True)
         yield batch.append_column("token_ids", _gathered(table.bytes(keys, "ids"), where, first))
 
