@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # One group of one to three ASCII digits with a value from 0 to 255
 # (leading zeros allowed), and four such groups separated by dots.
 OCTET_PATTERN = r"(?:[01]?[0-9]{1,2}|2[0-4][0-9]|25[0-5])"
-IPV4_TEXT_PATTERN = rf"^{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}$"
+IPV4_TEXT_PATTERN = rf"^{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}\.{OCTET_PATTERN}\z"
 
 
 def ipv4_number(ip: Column) -> Column:

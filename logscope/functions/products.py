@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from logscope.functions.fields import field, split_fields
 
-PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
-AMOUNT_PATTERN = r"^-?[0-9]+$"
+PRICE_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
+AMOUNT_PATTERN = r"^-?[0-9]+\z"
 
 
 def product_fields(line: Column) -> tuple[Column, Column, Column, Column]:

@@ -17,7 +17,7 @@ def compact_utc_time(text: Column) -> Column:
     ``+0000`` offset keeps the result independent of the session time zone.
     """
     parsed = F.try_to_timestamp(F.concat(text, F.lit("+0000")), F.lit("yyyyMMddHHmmssZ"))
-    return F.when(text.rlike("^[0-9]{14}$"), parsed)
+    return F.when(text.rlike(r"^[0-9]{14}\z"), parsed)
 
 
 def utc_date(ts: Column) -> Column:

@@ -18,10 +18,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logscope.sources.storage import ensure_checkpoint_dir
+
 DEFAULT_SHIFT = 16
 # Disjoint rules expand to at most R + 2**(32 - shift) bin rows, so the
 # shift is kept at 12 or more (at most about a million extra rows).
@@ -47,10 +48,6 @@ class RangeIndex:
     bin_rows: int
     estimated_bytes: int
 
-    def release(self) -> None:
-        """Drop the persisted bin rows; later lookups recompute them from the rules."""
-        self.bins.unpersist()
-
 
 def expand_to_bins(rules: DataFrame, shift: int = DEFAULT_SHIFT) -> DataFrame:
     """One row per (rule, bin it touches), with the bin in column ``bin``."""
@@ -94,9 +91,9 @@ def build_range_index(
     Repeated rules are allowed and count once: the bin rows are shuffled
     once on the bin, de-duplicated there, and checked by the per-bin window
     on the same partitioning, so the whole check costs a single exchange.
-    The checked bin rows are persisted (memory, then disk), so lookups reuse
-    them instead of parsing the rules again; :meth:`RangeIndex.release`
-    frees them once the lookups are done. Raises :class:`OverlappingRulesError` when two distinct rules share an
+    The checked bin rows are checkpointed, so lookups reuse them instead of
+    parsing the rules again, while a later index always reads the rules as
+    they are then. Raises :class:`OverlappingRulesError` when two distinct rules share an
     address, since a join would then count such an address twice. The same
     job counts the expanded bin rows and label bytes; the rules are
     broadcast only when that measured size is below ``broadcast_limit`` and
@@ -107,7 +104,8 @@ def build_range_index(
         raise ValueError(f"shift must be between {MIN_SHIFT} and 32 so the bins stay bounded")
     expanded = expand_to_bins(rules.select("start_ip", "end_ip", "province"), shift)
     binned = expanded.repartition("bin").dropDuplicates(["bin", "start_ip", "end_ip", "province"])
-    checked = binned.withColumn("overlaps", overlap_flags(binned)).persist(StorageLevel.MEMORY_AND_DISK)
+    ensure_checkpoint_dir(rules.sparkSession)
+    checked = binned.withColumn("overlaps", overlap_flags(binned)).checkpoint()
     stats = (
         checked.agg(
             F.count(F.lit(1)).alias("bin_rows"),
@@ -117,7 +115,6 @@ def build_range_index(
         .first()
     )
     if stats["overlaps"]:
-        checked.unpersist()
         raise OverlappingRulesError(
             f"{stats['overlaps']} rule rows overlap another rule; fix the rule set first"
         )

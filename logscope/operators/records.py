@@ -72,7 +72,7 @@ def _rule_fields(frame: DataFrame, line: str, keep: tuple[str, ...]) -> DataFram
     for name, index in (("_s", 2), ("_e", 3)):
         text = field(F.col("_f"), index)
         value = text.try_cast("long")
-        bounds.append(F.when(text.rlike("^[0-9]+$") & (value <= MAX_IPV4), value).alias(name))
+        bounds.append(F.when(text.rlike(r"^[0-9]+\z") & (value <= MAX_IPV4), value).alias(name))
     return staged.select(
         *keep,
         F.size("_f").alias("_n"),

@@ -16,7 +16,7 @@ from logscope.operators.ranking import number_rows, top_k
 from logscope.operators.records import parse_products as parse_product_fields
 from logscope.operators.records import well_formed_products
 from logscope.plans.sql_parts import PRODUCTS_CTE, with_ctes
-from logscope.sources.storage import ensure_checkpoint_dir, read_existing, run_folder
+from logscope.sources.storage import read_newest_version, run_folder, write_version
 from logscope.sources.tables import read_table
 
 _BASE = with_ctes(PRODUCTS_CTE)
@@ -113,25 +113,25 @@ PRODUCT_PRICE_CHANGES_SQL = _BASE + (
 def _latest_per_name(rows: DataFrame) -> DataFrame:
     """Per name, the row with the latest time, then larger amount, larger price, smaller source.
 
-    Two aggregations instead of a per-name window: the best
-    ``(reported_at, amount, price)`` per name is found with partial
-    aggregation in every task, then only rows carrying that key are joined
-    back and the smallest source among them is kept, so a name reported
-    very often never gathers all its rows in one task.
+    One aggregation over a key whose time, amount and price are negated, so
+    that its minimum also takes the smallest source; an unknown source comes
+    last. Each task sends one row for each name.
     """
-    key = F.struct("reported_at", "amount", "price")
-    best = rows.groupBy("name").agg(F.max(key).alias("_key"))
-    keyed = rows.withColumn("_key", key)
-    tied = keyed.join(best, ["name", "_key"])
-    chosen = tied.groupBy("name").agg(
-        F.first("_key").alias("_key"), F.min("source").alias("source")
+    key = F.struct(
+        (-F.unix_micros("reported_at")).alias("time"),
+        (-F.col("amount").cast("long")).alias("amount"),
+        (-F.col("price")).alias("price"),
+        F.col("source").isNull().alias("unknown"),
+        "source",
+        "reported_at",
     )
-    return chosen.select(
+    best = rows.groupBy("name").agg(F.min(key).alias("best"))
+    return best.select(
         "name",
-        F.col("_key.price").alias("price"),
-        F.col("_key.amount").alias("amount"),
-        F.col("_key.reported_at").alias("reported_at"),
-        "source",
+        (-F.col("best.price")).alias("price"),
+        (-F.col("best.amount")).cast("int").alias("amount"),
+        "best.reported_at",
+        "best.source",
     )
 
 
@@ -158,18 +158,13 @@ def merge_product_state(current: DataFrame | None, reports: DataFrame) -> DataFr
 def latest_product_state(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
     """Upsert all reports into the product table at ``table`` and return its content.
 
-    An existing table is merged with the reports; the merged rows are
-    checkpointed before the table is overwritten, so the write never reads
-    the files it replaces. Running the same input twice leaves the same table.
+    The reports are merged with the table's newest complete version and
+    written as the next one, so a failed run loses nothing. Running the same
+    input twice gives the same table.
     """
     target = table or run_folder(spark, "product_state")
-    current = read_existing(spark, target)
-    merged = merge_product_state(current, _reports(spark, data_dir))
-    if current is not None:
-        ensure_checkpoint_dir(spark)
-        merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target).select("name", "price", "amount", "reported_at", "source")
+    merged = merge_product_state(read_newest_version(spark, target), _reports(spark, data_dir))
+    return write_version(merged, target).select("name", "price", "amount", "reported_at", "source")
 
 
 LATEST_PRODUCT_STATE_SQL = _BASE + (

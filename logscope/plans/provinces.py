@@ -407,7 +407,7 @@ def status_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     index = rule_index(spark, data_dir)
     status = field(F.col("_f"), 4)
-    klass = F.when(status.rlike("^[1-5][0-9][0-9]$"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
+    klass = F.when(status.rlike(r"^[1-5][0-9][0-9]\z"), F.concat(F.substring(status, 1, 1), F.lit("xx")))
     lines = _access_fields(spark, data_dir).select("ip_num", klass.alias("status_class"))
     out = province_rollup(lines, index, keys=("status_class",))
     return out.select("province", "status_class", "visits")
@@ -430,7 +430,7 @@ def bytes_by_province_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     index = rule_index(spark, data_dir)
     size_text = field(F.col("_f"), 5)
-    size = F.when(size_text.rlike("^[0-9]{1,18}$"), size_text.try_cast("long"))
+    size = F.when(size_text.rlike(r"^[0-9]{1,18}\z"), size_text.try_cast("long"))
     lines = _access_fields(spark, data_dir).where(F.col("event_time").isNotNull())
     lines = lines.select("ip_num", utc_date(F.col("event_time")).alias("event_date"), size.alias("bytes"))
     out = province_rollup(lines, index, keys=("event_date",), sum_of="bytes")

@@ -356,8 +356,8 @@ def ingest_visit_lines(lines: DataFrame, out_dir: str) -> None:
 
     Well-formed rows keep ``subject, page, seen_at`` plus ``seen_date``, the
     UTC date of ``seen_at`` (NULL dates get their own folder). Malformed
-    lines go to the quarantine only. Both writes overwrite and commit
-    atomically, so a rerun after a failure neither loses nor repeats rows.
+    lines go to the quarantine only. Both writes replace what an earlier run
+    left, so a rerun after a failure neither loses nor repeats rows.
     Visits arrive roughly in time order, so each task writes few date
     folders without a shuffle.
     """
@@ -385,14 +385,17 @@ def write_counts_by_subject_folder_of(lines: DataFrame, out_dir: str) -> None:
 
     Counts are range-partitioned on ``(subject, page)`` before the write, so
     each task writes one or two subject folders and a subject with a third
-    of all pages is spread over several tasks. Folder names keep the
-    subject's case, so ``Datalab`` and ``datalab`` get separate folders.
+    of all pages is spread over several tasks. Folders are named by
+    ``folder=<subject>`` and keep its case, so ``Datalab`` and ``datalab`` get
+    separate ones. The subject also stays in the rows, since a folder name
+    can't tell an empty subject from none.
     """
     counts = subject_page_counts_of(lines)
     (
         counts.repartitionByRange("subject", "page")
+        .withColumn("folder", F.col("subject"))
         .write.mode("overwrite")
-        .partitionBy("subject")
+        .partitionBy("folder")
         .parquet(out_dir)
     )
 
@@ -401,7 +404,7 @@ def write_counts_by_subject_folder(spark: SparkSession, data_dir: str, out_dir:
     """Write per-subject folders of page counts and return the rows as written."""
     target = out_dir or run_folder(spark, "subject_folders")
     write_counts_by_subject_folder_of(_visit_lines(spark, data_dir), target)
-    schema = "page STRING, visits BIGINT, subject STRING"
+    schema = "subject STRING, page STRING, visits BIGINT"
     return spark.read.schema(schema).parquet(target).select("subject", "page", "visits")
 
 

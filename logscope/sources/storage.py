@@ -12,7 +12,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
@@ -53,9 +52,40 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/logscope/{label}/{uuid.uuid4().hex}"
 
 
-def read_existing(spark: SparkSession, path: str) -> DataFrame | None:
+def _listing(spark: SparkSession, path: str) -> list[str]:
+    """Names in the folder ``path``, none if it does not exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+
+
+def read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing has been written there yet."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+    if not any(name[0] not in "_." for name in _listing(spark, path)):
         return None
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+
+
+def read_newest_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version that :func:`write_version` left under ``path``, or None."""
+    for name in sorted(_versions(spark, path), reverse=True):
+        if "_SUCCESS" in _listing(spark, f"{path}/{name}"):
+            return spark.read.parquet(f"{path}/{name}")
+    return None
+
+
+def write_version(frame: DataFrame, path: str) -> DataFrame:
+    """Write ``frame`` as a new version under ``path`` and read it back.
+
+    Earlier versions stay as they are, so a write that fails part-way leaves
+    the newest complete one in force.
+    """
+    spark = frame.sparkSession
+    last = max(_versions(spark, path), default="version-00000000")
+    target = f"{path}/version-{int(last[-8:]) + 1:08d}"
+    frame.write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    return [name for name in _listing(spark, path) if name.startswith("version-")]

@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logscope.sources.storage import read_existing
 from logscope.sources.tables import table_path
 
 
@@ -73,9 +73,8 @@ def latest_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Seq
     ``schema`` lists the key and value columns (and ``batch_id BIGINT``);
     an empty changelog gives an empty table.
     """
-    try:
-        log = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    log = read_existing(spark, path, schema)
+    if log is None:
         return spark.createDataFrame([], schema).drop("batch_id")
     latest = F.max_by(F.struct(*values), "batch_id").alias("_v")
     grouped = log.groupBy(*keys).agg(latest)
@@ -90,14 +89,6 @@ def run_to_end(query: StreamingQuery) -> None:
         raise error
 
 
-def read_if_written(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    """The Parquet table at ``path`` read with ``schema``, or None if nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return None
-
-
 def latest_version(versions: DataFrame) -> DataFrame:
     """Rows of the highest ``batch_id`` in a table of versions (without the column)."""
     last = versions.agg(F.max("batch_id").alias("_last"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from logscope.functions.times import utc_hour
+from logscope.functions.times import utc_date, utc_hour
 from logscope.functions.urls import url_page
 from logscope.operators.ranges import lookup_ranges
 from logscope.operators.ranking import top_n_per_group
@@ -32,13 +32,12 @@ from logscope.plans.access import QUARANTINE_COLUMNS, TYPED_COLUMNS, classify_ac
 from logscope.plans.provinces import rule_index
 from logscope.plans.tallies import upsert_of
 from logscope.sources.jdbc import replace_rows
-from logscope.sources.storage import ensure_checkpoint_dir, run_folder
+from logscope.sources.storage import ensure_checkpoint_dir, read_existing, run_folder
 from logscope.sources.tables import read_table
 from logscope.streaming.core import (
     changelog_writer,
     latest_rows,
     latest_version,
-    read_if_written,
     run_to_end,
     table_stream,
 )
@@ -188,8 +187,8 @@ def _ranking_writer(path: str, n: int):
 
     def write(changes: DataFrame, batch_id: int) -> None:
         spark = changes.sparkSession
-        changes = changes.select("subject", "page", "visits")
-        versions = read_if_written(spark, path, _RANKING_SCHEMA)
+        changes = changes.select("subject", "page", "visits").persist()
+        versions = read_existing(spark, path, _RANKING_SCHEMA)
         candidates = changes
         if versions is not None:
             previous = latest_version(versions.where(F.col("batch_id") < batch_id))
@@ -198,6 +197,7 @@ def _ranking_writer(path: str, n: int):
         ranked = top_n_per_group(candidates, ["subject"], _page_order(), n)
         ensure_checkpoint_dir(spark)
         ranked = ranked.checkpoint(eager=True)
+        changes.unpersist()
         (
             ranked.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
@@ -224,7 +224,7 @@ def top_pages_per_subject_stream(spark: SparkSession, data_dir: str, out_dir: st
     """Each subject's four most visited pages, maintained as visit URLs arrive."""
     target = out_dir or run_folder(spark, "top_pages_per_subject_stream")
     run_to_end(start_top_pages_per_subject_stream(spark, data_dir, target))
-    versions = read_if_written(spark, f"{target}/ranking", _RANKING_SCHEMA)
+    versions = read_existing(spark, f"{target}/ranking", _RANKING_SCHEMA)
     if versions is None:
         return spark.createDataFrame([], _RANKING_SCHEMA).drop("batch_id")
     return latest_version(versions).select("subject", "page", "visits", "rank")
@@ -262,28 +262,55 @@ def ingest_access_log_stream(spark: SparkSession, data_dir: str, out_dir: str |
     return read_typed_access(spark, target)
 
 
-def start_dedupe_access_stream(
-    spark: SparkSession, data_dir: str, out_dir: str, trigger: Mapping = AVAILABLE_NOW, delay: str = "1 hour"
-) -> StreamingQuery:
-    """Pass each distinct ``(line, source_file, received_at)`` on once, to ``out_dir/rows``.
+_PASSED_SCHEMA = "line STRING, source_file STRING, received_at TIMESTAMP, received_date DATE, batch_id BIGINT"
+_PASSED_COLUMNS = ["line", "source_file", "received_at"]
+
 
-    Lines arrive in ``received_at`` order and a repeat carries the same
-    ``received_at`` as its first copy, so a watermark on ``received_at``
-    lets the de-duplication state forget keys once no repeat can follow.
+def _distinct_writer(path: str):
+    """Write the rows of each batch that no earlier batch has passed on.
+
+    A repeat carries the ``received_at`` of its first copy, so only the
+    written rows of the days that the batch touches are compared. Nothing is
+    kept in state, and rows may arrive as late as they like. A replayed batch
+    leaves out its own earlier output and replaces it.
     """
-    lines = table_stream(spark, data_dir, "access_log").select("line", "source_file", "received_at")
-    distinct = lines.withWatermark("received_at", delay).dropDuplicates(["line", "source_file", "received_at"])
-    return _sink(distinct, out_dir, "rows", trigger).outputMode("append").format("parquet").option(
-        "path", f"{out_dir}/rows"
-    ).start()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.coalesce(utc_date(F.col("received_at")), F.lit("1970-01-01").cast("date"))
+        rows = batch.dropDuplicates(_PASSED_COLUMNS).withColumn("received_date", day)
+        passed = read_existing(spark, path, _PASSED_SCHEMA)
+        if passed is not None:
+            days = [row[0] for row in rows.select("received_date").distinct().collect()]
+            earlier = passed.where(F.col("received_date").isin(days) & (F.col("batch_id") != batch_id)).alias("earlier")
+            same = [F.col(f"now.{name}").eqNullSafe(F.col(f"earlier.{name}")) for name in _PASSED_COLUMNS]
+            rows = rows.alias("now").join(earlier, same, "left_anti")
+        (
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("received_date", "batch_id")
+            .parquet(path)
+        )
+
+    return write
+
+
+def start_dedupe_access_stream(
+    spark: SparkSession, data_dir: str, out_dir: str, trigger: Mapping = AVAILABLE_NOW
+) -> StreamingQuery:
+    """Pass each distinct ``(line, source_file, received_at)`` on once, to ``out_dir/rows``, however late it comes."""
+    lines = table_stream(spark, data_dir, "access_log").select(*_PASSED_COLUMNS)
+    return _sink(lines, out_dir, "rows", trigger).foreachBatch(_distinct_writer(f"{out_dir}/rows")).start()
 
 
 def dedupe_access_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Access rows with re-shipped repeats dropped as they arrive; returns the rows passed on."""
     target = out_dir or run_folder(spark, "dedupe_access_stream")
     run_to_end(start_dedupe_access_stream(spark, data_dir, target))
-    schema = "line STRING, source_file STRING, received_at TIMESTAMP"
-    return spark.read.schema(schema).parquet(f"{target}/rows")
+    passed = read_existing(spark, f"{target}/rows", _PASSED_SCHEMA)
+    rows = spark.createDataFrame([], _PASSED_SCHEMA) if passed is None else passed
+    return rows.select(*_PASSED_COLUMNS)
 
 
 # -- result table ----------------------------------------------------------------
@@ -308,7 +335,7 @@ def _table_writer(path: str, initial: DataFrame, url: str | None, table: str, pr
             ensure_checkpoint_dir(spark)
             replace_rows(merged.checkpoint(eager=True), url, table, properties)
             return
-        versions = read_if_written(spark, path, _TABLE_SCHEMA)
+        versions = read_existing(spark, path, _TABLE_SCHEMA)
         earlier = None if versions is None else versions.where(F.col("batch_id") < batch_id)
         if earlier is None or earlier.isEmpty():
             current = initial.select("id", "province", "visits")
@@ -351,7 +378,7 @@ def visits_by_province_to_table_stream(spark: SparkSession, data_dir: str, out_d
     """The result table after all arrived lines were upserted batch by batch."""
     target = out_dir or run_folder(spark, "visits_by_province_to_table_stream")
     run_to_end(start_visits_by_province_to_table_stream(spark, data_dir, target))
-    versions = read_if_written(spark, f"{target}/table", _TABLE_SCHEMA)
+    versions = read_existing(spark, f"{target}/table", _TABLE_SCHEMA)
     if versions is None:
         initial = read_table(spark, data_dir, "visit_tallies")
         return upsert_of(initial.limit(0).select("province", "visits"), initial)

@@ -105,13 +105,13 @@ def test_utc_date_and_hour_ignore_session_time_zone(spark):
 
 
 def test_product_fields_strict_split(spark):
-    lines = ["apple 5 500", "pear 2.10 500", "a 2.0", "a x 1", "a 2.0 7.5", "a  2.0 7", "a 2.0 7 extra", "a 1.0 3000000000", " 1.0 3", "ß_1 1.5 -3"]
+    lines = ["lamp 31 80", "rug 12.10 80", "a 2.0", "a x 1", "a 2.0 7.5", "a  2.0 7", "a 2.0 7 extra", "a 1.0 3000000000", " 1.0 3", "ß_1 1.5 -3"]
     frame = spark.createDataFrame([(x,) for x in lines], "line string")
     ok, name, price, amount = product_fields(F.col("line"))
     rows = frame.select(ok, name, price, amount).collect()
     assert [tuple(r) for r in rows] == [
-        (True, "apple", 5.0, 500),
-        (True, "pear", 2.1, 500),
+        (True, "lamp", 31.0, 80),
+        (True, "rug", 12.1, 80),
         (False, None, None, None),
         (False, None, None, None),
         (False, None, None, None),
@@ -138,3 +138,15 @@ def test_leading_field_equals_split_field(spark, lines):
 def test_split_keeps_trailing_empty_fields_and_quotes(spark):
     frame = spark.createDataFrame([('a|"b|',)], "line string")
     assert frame.select(split_fields(F.col("line"), "|")).first()[0] == ["a", '"b', ""]
+
+
+def test_a_trailing_line_break_is_not_part_of_a_valid_field(spark):
+    # Invented values, each followed by the line ends that a collector may leave.
+    rows = [(ending,) for ending in ("", "\r", "\n", "\r\n")]
+    end = F.col("ending")
+    found = spark.createDataFrame(rows, "ending string").select(
+        ipv4_number(F.concat(F.lit("1.2.3.4"), end)).isNotNull(),
+        compact_utc_time(F.concat(F.lit("20261201233037"), end)).isNotNull(),
+        product_fields(F.concat(F.lit("lamp 31 80"), end))[0],
+    )
+    assert [tuple(row) for row in found.collect()] == [(True,) * 3] + [(False,) * 3] * 3

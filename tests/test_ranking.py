@@ -30,11 +30,11 @@ def test_number_rows_on_empty_input(spark):
 
 
 def test_top_k_cuts_inside_ties_by_the_next_key(spark):
-    rows = [("bigdata", "yt", 15), ("javaee", "gj", 9), ("bigdata", "ly", 6), ("javaee", "zhj", 6), ("front", "hcj", 4)]
+    rows = [("garden", "roses", 12), ("kitchen", "soups", 8), ("garden", "moss", 5), ("kitchen", "bread", 5), ("garage", "tyres", 3)]
     frame = spark.createDataFrame(rows, "subject string, page string, visits bigint")
     order = [F.col("visits").desc(), F.col("subject").asc(), F.col("page").asc()]
     got = [(r["page"], r["position"]) for r in top_k(frame, order, 3).orderBy("position").collect()]
-    assert got == [("yt", 1), ("gj", 2), ("ly", 3)]
+    assert got == [("roses", 1), ("soups", 2), ("moss", 3)]
 
 
 def test_top_n_per_group_with_and_without_ties(spark):

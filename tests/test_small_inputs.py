@@ -1,4 +1,4 @@
-"""Jobs on small tables built here: the classic visit log, products and tokens, plus odd rows."""
+"""Jobs on small tables built here: visits, products and tokens made up for the tests, plus odd rows."""
 
 from __future__ import annotations
 
@@ -9,14 +9,15 @@ import pytest
 from logscope.operators import OverlappingRulesError
 from logscope.plans import products, provinces, tokens, visits
 
-# Visit counts of a small course-site log: (subject, page, visits).
+# Made up for the tests: (subject, page, visits).
 VISIT_COUNTS = [
-    ("bigdata", "yt", 15),
-    ("javaee", "gj", 9),
-    ("bigdata", "ly", 6),
-    ("javaee", "zhj", 6),
-    ("front", "hcj", 4),
-    ("bigdata", "zy", 2),
+    ("garden", "roses", 12),
+    ("kitchen", "soups", 8),
+    ("garden", "moss", 5),
+    ("kitchen", "bread", 5),
+    ("garage", "tyres", 3),
+    ("garden", "ponds", 1),
+    ("garage", "paint", 2),
 ]
 
 
@@ -36,18 +37,18 @@ def visit_folder(spark):
 def test_page_popularity_order(spark, visit_folder):
     rows = visits.page_popularity(spark, visit_folder).orderBy("position").collect()
     assert [(r["page"], r["visits"], r["position"]) for r in rows] == [
-        ("yt", 15, 1), ("gj", 9, 2), ("ly", 6, 3), ("zhj", 6, 4), ("hcj", 4, 5), ("zy", 2, 6)
+        ("roses", 12, 1), ("soups", 8, 2), ("bread", 5, 3), ("moss", 5, 4), ("tyres", 3, 5), ("paint", 2, 6), ("ponds", 1, 7)
     ]
 
 
 def test_distinct_subjects(spark, visit_folder):
-    assert sorted(r["subject"] for r in visits.distinct_subjects(spark, visit_folder).collect()) == ["bigdata", "front", "javaee"]
+    assert sorted(r["subject"] for r in visits.distinct_subjects(spark, visit_folder).collect()) == ["garage", "garden", "kitchen"]
 
 
 def test_top_pages_overall_and_per_subject(spark, visit_folder):
     overall = visits.top_pages_overall(spark, visit_folder).orderBy("position").collect()
-    assert [r["page"] for r in overall] == ["yt", "gj", "ly", "zhj"]
-    for n, kept in ((4, 6), (2, 5), (1, 3)):
+    assert [r["page"] for r in overall] == ["roses", "soups", "moss", "bread"]
+    for n, kept in ((4, 7), (2, 6), (1, 3)):
         ranked = visits.top_pages_per_subject_of(visits._visit_lines(spark, visit_folder), n).collect()
         assert len(ranked) == kept
     fused = {(r["subject"], r["page"], r["rank"]) for r in visits.top_pages_per_subject_fused(spark, visit_folder).collect()}
@@ -59,22 +60,23 @@ def test_products_sort_by_amount_then_exact_price(spark):
     folder = _folder(
         spark,
         product_lines=(
-            [("apple 5 500", None, "feed_a"), ("pear 2 500", None, "feed_a"), ("grape 10 500", None, "feed_a"),
+            [("lamp 31.5 80", None, "feed_a"), ("rug 12 80", None, "feed_a"), ("vase 44 80", None, "feed_a"),
              ("a 2.9 10", None, "feed_b"), ("b 2.1 10", None, "feed_b"), ("c 9.0 20", None, "feed_b"),
              ("d 2.1 10", None, "feed_b"), ("a 2.0", None, "manual"), ("a x 1", None, "manual")],
             "line string, reported_at timestamp, source string",
         ),
     )
     rows = products.products_by_sales(spark, folder).orderBy("position").collect()
-    assert [r["name"] for r in rows] == ["pear", "apple", "grape", "c", "b", "d", "a"]
+    assert [r["name"] for r in rows] == ["rug", "lamp", "vase", "c", "b", "d", "a"]
     malformed = {r["line"] for r in products.malformed_product_lines(spark, folder).collect()}
     assert malformed == {"a 2.0", "a x 1"}
 
 
 def test_count_around_pivot(spark):
-    folder = _folder(spark, tokens=([(v,) for v in "a b d f g h o 1 x y".split()] + [(None,), ("f",)], "value string"))
+    folder = _folder(spark, tokens=([(v,) for v in ["k", "m", "m", "Q", "z", "7", "", "mm", "é"]] + [(None,)], "value string"))
     row = tokens.count_around_pivot(spark, folder).first()
-    assert (row["n_above"], row["n_below"]) == (5, 4)
+    # Above "f": k, m, m, z, mm, é. Below: Q, 7 and the empty string.
+    assert (row["n_above"], row["n_below"]) == (6, 3)
     empty = _folder(spark, tokens=([], "value string"))
     row = tokens.count_around_pivot(spark, empty).first()
     assert (row["n_above"], row["n_below"]) == (0, 0)
@@ -111,5 +113,18 @@ def test_partition_by_subject_keeps_each_subject_in_one_partition(spark, visit_f
     laid_out = visits.partition_by_subject(spark, visit_folder)
     tagged = laid_out.withColumn("part", F.spark_partition_id())
     spread = tagged.groupBy("subject").agg(F.countDistinct("part").alias("parts")).collect()
-    assert {r["subject"]: r["parts"] for r in spread} == {"bigdata": 1, "javaee": 1, "front": 1}
+    assert {r["subject"]: r["parts"] for r in spread} == {"garden": 1, "kitchen": 1, "garage": 1}
     assert sorted((r["subject"], r["page"], r["visits"]) for r in laid_out.collect()) == sorted(VISIT_COUNTS)
+
+
+def test_changed_rules_take_effect_in_the_same_session(spark):
+    # Invented line and rules: the rule file is replaced between two calls.
+    folder = _folder(
+        spark,
+        access_log=([("20261201000000|9.9.9.9|GET", "f.log", None)], "line string, source_file string, received_at timestamp"),
+    )
+    for province in ("North", "South"):
+        rules = spark.createDataFrame([(f"-|-|150000000|160000000|-|-|{province}",)], "line string").toPandas()
+        rules.to_parquet(f"{folder}/ip_rules.parquet")
+        counts = provinces.visits_by_province(spark, folder).collect()
+        assert [(row["province"], row["visits"]) for row in counts] == [(province, 1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
@@ -82,3 +83,14 @@ def test_watermarked_stream_counts_only_closed_hours(spark, sf0001):
     assert got
     for key, value in got.items():
         assert value <= exact[key]
+
+
+def test_late_rows_pass_the_deduplication_once(spark):
+    # Invented lines: the second file was received three hours before the first.
+    data, out = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="passed-")
+    for hour in (10, 7, 7):
+        row = ("line", "f.log", datetime(2026, 12, 1, hour))
+        frame = spark.createDataFrame([row], "line string, source_file string, received_at timestamp")
+        frame.write.mode("append").parquet(f"{data}/access_log.parquet")
+        passed = streams.dedupe_access_stream(spark, data, out).collect()
+    assert sorted(row["received_at"].hour for row in passed) == [7, 10]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from conftest import assert_same_rows
 from logscope.plans import access, products, rules, visits
@@ -37,14 +38,30 @@ def test_rule_quarantine_reasons(spark, odd_dir):
     assert reasons
 
 
-def test_subject_folders_hold_only_their_subject(spark, sf001):
-    out = tempfile.mkdtemp(prefix="subjects-") + "/counts"
-    written = visits.write_counts_by_subject_folder(spark, sf001, out)
-    folders = sorted(name for name in os.listdir(out) if name.startswith("subject="))
-    subjects = {r["subject"] for r in written.select("subject").distinct().collect()}
-    assert len(folders) == len(subjects)
-    lowered = {s.lower() for s in subjects}
-    assert len(lowered) < len(subjects), "the data has subjects differing only in case"
-    for folder in folders[:5]:
-        rows = spark.read.parquet(os.path.join(out, folder)).count()
-        assert rows > 0
+def test_a_failed_write_keeps_the_earlier_products(spark):
+    # Invented reports; the second version is left without its completion mark.
+    folder, table = tempfile.mkdtemp(prefix="reports-"), tempfile.mkdtemp(prefix="products-") + "/state"
+    schema = "line string, reported_at timestamp, source string"
+
+    def report(line):
+        spark.createDataFrame([line], schema).write.mode("overwrite").parquet(f"{folder}/product_lines.parquet")
+        return {tuple(row)[:3] for row in products.latest_product_state(spark, folder, table).collect()}
+
+    now, before = datetime(2026, 12, 2), datetime(2026, 12, 1)
+    assert report(("lamp 31 80", now, "feed_a")) == {("lamp", 31.0, 80)}
+    os.makedirs(f"{table}/version-00000002/_temporary")
+    both = {("lamp", 31.0, 80), ("rug", 12.0, 5)}
+    assert report(("rug 12 5", now, "feed_a")) == both
+    assert report(("lamp 99 1", before, "feed_b")) == both
+
+
+def test_subject_folders_hold_only_their_subject(spark):
+    # Invented URLs; the third has an empty subject, and two differ only in case.
+    folder, out = tempfile.mkdtemp(prefix="visits-"), tempfile.mkdtemp(prefix="subjects-") + "/counts"
+    lines = ["http://Garden.example.com/a", "http://garden.example.com/a", "http:///x"]
+    spark.createDataFrame([(line,) for line in lines], "line string").write.parquet(f"{folder}/visit_log.parquet")
+    written = visits.write_counts_by_subject_folder(spark, folder, out)
+    assert {tuple(row) for row in written.collect()} == {("Garden", "a", 1), ("garden", "a", 1), ("", "x", 1)}
+    folders = [name for name in os.listdir(out) if name.startswith("folder=")]
+    held = [{row["subject"] for row in spark.read.parquet(f"{out}/{name}").collect()} for name in folders]
+    assert sorted(map(sorted, held)) == [[""], ["Garden"], ["garden"]]
