@@ -223,7 +223,7 @@ def _decode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Itera
     engine.execute("create table vocabulary as select * from vocabulary_rows")
     opens = np.zeros(max(ranks.values(), default=0) + 1, bool)
     opens[[rank for token, rank in ranks.items() if token[:1] in (b" ", b"\n")]] = True
-    for batch in slices(batches, "token_ids"):
+    for batch in slices(batches, "token_ids", 4 << 20):
         data, offsets = text_bytes(batch.column("token_ids"))
         ids = np.frombuffer(data.tobytes(), "<u4").astype(np.int64)
         new = opens[np.minimum(ids, len(opens) - 1)]

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -89,7 +89,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def slices(
     batches: Iterator[pa.RecordBatch], column: str, size_limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each piece holds at most ``size_limit`` bytes of ``column``, or one row."""
+    """Cut batches so that each piece holds at most ``size_limit`` bytes of ``column``, or one row.
+
+    Memory that Arrow has no more use for goes back to the system after each
+    batch, since the workers live on between tasks.
+    """
     for batch in batches:
         size = text_bytes(batch.column(column))[1] if batch.num_rows else np.zeros(1, np.int64)
         row = 0
@@ -98,6 +102,7 @@ def slices(
             end = min(max(end, row + 1), batch.num_rows)
             yield batch.slice(row, end - row)
             row = end
+        pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
