@@ -1,12 +1,16 @@
-"""An interpolated modified Kneser-Ney model of word pairs, counted over the whole corpus.
+"""An interpolated modified Kneser-Ney model of runs of three words, counted over the whole corpus.
 
-Tasks count words and pairs of neighbours in their own documents and send the
-sums, as sorted arrays, to the part that a word's hash belongs to. Each part
-adds them up and writes them as array files, which the scoring tasks
-memory-map. Only a few sums for each part pass through the driver.
+Three passes over the texts count runs of three words, then pairs, then single
+words. In each, tasks add up their own documents and send the sums, as sorted
+arrays, to the part that a run's hash belongs to. Each part writes its totals
+as array files, which the next pass and the scoring tasks memory-map. Only a
+few sums for each part pass through the driver.
 
-Words are known by 64 bits of hash, in pairs by 32 each; of four million
-distinct words about one in a thousand shares its 32 bits with another.
+A pair needs to know how many distinct words come before it. A run seen ``n``
+times adds ``1 / n`` each time, which makes one for each distinct run, so the
+longer runs never have to be sent to the part of the shorter ones.
+
+Runs of any length are known by 64 bits of hash.
 """
 
 from __future__ import annotations
@@ -21,77 +25,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logscope.llm.count_files import CountFiles, write_counts
 from logscope.llm.files import mounted_folder
-from logscope.llm.sorted_files import SortedFiles
 from logscope.llm.tables import stored
-from logscope.llm.words import Words, slices
+from logscope.llm.words import Words, mix, slices
 from logscope.sources.tables import read_table
 
-PART_BYTES = 64 << 20
-_HELD_PAIRS = 8_000_000
+ORDER = 3
+PART_BYTES = 32 << 20
+_SLICE_BYTES = 2 << 20
+_HELD_RUNS = 3_000_000
 _START, _END = (np.array([value], np.uint64) for value in (0x5851F42D4C957F2D, 0x14057B7EF767814F))
-_SUMS = "kind string, part long, keys binary, counts binary"
-_TOTALS = "part long, path string, tokens long, types long, classes array<long>"
+_FACTOR = np.uint64(0x9E6C63D0876A9A35)
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SUMS = "part long, size long, keys binary, columns array<binary>"
+_TOTALS = "part long, path string, seen long, types long, distinct long, classes array<long>"
 
 
 @dataclass
-class PairModel:
-    """Where the counts lie, and the sums and discounts that turn them into probabilities."""
+class Level:
+    """Where the counts of runs of one length lie, and their sums.
+
+    The files hold how often a run was seen and its count in the model: the
+    same for the longest runs, and for others the number of distinct words
+    before it. Runs that others continue also have the sum of the counts of
+    those others, and what the discounts take off that sum.
+    """
 
-    tokens: int
+    bits: int
+    files: dict[int, str]
+    columns: int
+    seen: int
     types: int
-    pair_discounts: np.ndarray
-    word_discounts: np.ndarray
-    word_classes: np.ndarray
-    followed_pairs: int
-    pairs: list[tuple[int, str]]
-    words: list[tuple[int, str]]
+    total: int
+    classes: np.ndarray
+
+    @property
+    def discounts(self) -> np.ndarray:
+        """What is taken off counts of 0, 1, 2 and more."""
+        return _discounts(self.classes)
+
+    def open(self) -> CountFiles:
+        return CountFiles(self.bits, self.files, self.columns)
 
 
-def train_pair_model(documents: DataFrame) -> PairModel:
-    """Count all texts of ``documents``.
+def train_ngram_model(documents: DataFrame) -> list[Level]:
+    """Count all texts of ``documents``; the model has a level for each length, single words first.
 
     The letters A to Z count as lower case. An end is added to each text, so
-    an empty or null one is an end alone.
+    an empty or null one is an end alone. Two starts stand before each text.
     """
-    spark = documents.sparkSession
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = (size // PART_BYTES).bit_length()
-    folder = mounted_folder(spark, "pair-counts")
-    os.makedirs(folder)
+    levels: list[Level] = []
+    for length in range(ORDER, 0, -1):
+        levels.insert(0, _count_level(documents.select("text"), length, levels[0] if levels else None, bits))
+    return levels
 
-    def by_part(sums: DataFrame) -> DataFrame:
-        return sums.repartition(1 << bits, "part").sortWithinPartitions("part")
 
-    counted = by_part(documents.select("text").mapInArrow(lambda batches: _count(batches, bits), _SUMS))
-    added = stored(
-        counted.mapInArrow(
-            lambda batches: _add_pairs(batches, folder, bits), _SUMS + ", " + _TOTALS.replace("part", "of")
-        ),
-        "pair-sums",
-    )
-    followed = by_part(added.where("kind = 'followed'").select("kind", "part", "keys", "counts"))
-    words = stored(followed.mapInArrow(lambda batches: _add_followed(batches, folder), _TOTALS), "word-sums")
-    pair_rows = added.where("kind = 'total'").select("of", "path", "tokens", "types", "classes").collect()
-    word_rows = words.collect()
-    word_classes = np.sum([np.zeros(4, np.int64), *(row["classes"] for row in word_rows)], axis=0)
-
-    def files(rows: list) -> list[tuple[int, str]]:
-        return sorted((row[0] << (64 - bits) if bits else -(1 << 63), row[1]) for row in rows)
-
-    return PairModel(
-        sum(row["tokens"] for row in pair_rows),
-        sum(row["types"] for row in pair_rows),
-        _discounts(np.sum([np.zeros(4, np.int64), *(row["classes"] for row in pair_rows)], axis=0)),
-        _discounts(word_classes),
-        np.array([*word_classes[:2], sum(row["types"] for row in word_rows) - word_classes[:2].sum()]),
-        sum(row["tokens"] for row in word_rows),
-        files(pair_rows),
-        files(word_rows),
+def _count_level(texts: DataFrame, length: int, longer: Level | None, bits: int) -> Level:
+    """Count runs of ``length`` tokens; Spark drops the sums it moved for it as soon as the totals are written."""
+    spark = texts.sparkSession
+    folder = mounted_folder(spark, "run-counts")
+    os.makedirs(folder)
+    cleanup = spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    sums = texts.mapInArrow(lambda batches: _count(batches, length, longer, bits), _SUMS)
+    parts = sums.repartition(1 << bits, "part").sortWithinPartitions("part")
+    try:
+        rows = stored(parts.mapInArrow(lambda batches: _add(batches, folder, bits), _TOTALS), "run-sums").collect()
+    finally:
+        spark.conf.set(_CLEANUP, cleanup)
+    return Level(
+        bits,
+        {row["part"]: row["path"] for row in rows},
+        4 if longer else 1,
+        sum(row["seen"] for row in rows),
+        sum(row["types"] for row in rows),
+        sum(row["distinct"] for row in rows),
+        np.sum([np.zeros(4, np.int64), *(row["classes"] for row in rows)], axis=0),
     )
 
 
-def score_texts(documents: DataFrame, model: PairModel) -> DataFrame:
+def score_texts(documents: DataFrame, model: list[Level]) -> DataFrame:
     """Add log10 probabilities of each text, as the words it holds and one end.
 
     New columns, which replace those of the same names: ``n_tokens``,
@@ -105,137 +121,119 @@ def score_texts(documents: DataFrame, model: PairModel) -> DataFrame:
     return rows.mapInArrow(lambda batches: _score(batches, model), schema)
 
 
-def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens, the token before each, and the first token of each text."""
-    words = Words(texts, lower=True)
-    tokens = np.insert(words.hashes(), words.first[1:], _END)
-    first = words.first[:-1] + np.arange(len(words.counts))
-    before = np.append(_START, tokens[:-1])[: len(tokens)]
-    before[first] = _START
-    return tokens, before, first
-
-
-def _pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    high = np.uint64(32)
-    return (before >> high << high | tokens >> high).view(np.int64)
+def _joined(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """A hash of each run with one more token after it."""
+    return mix(before * _FACTOR + tokens)
 
 
-def _short(hashes: np.ndarray) -> np.ndarray:
-    """Keys that keep only the 32 bits by which pairs know a word."""
-    return hashes >> 32 << 32
-
-
-def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, with the sums of their counts."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
-    return keys[heads], np.add.reduceat(counts, heads) if len(heads) else counts
-
+_STARTS = [_START, _joined(_START, _START)]
 
-class _Sums:
-    """Counts by key, merged whenever many have come together."""
 
-    def __init__(self):
-        self.parts, self.size = [], 0
+def _shifted(values: np.ndarray, start: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The value before each one, and ``start`` at the first of each text."""
+    out = np.append(start, values[:-1])[: len(values)]
+    out[first] = start
+    return out
 
-    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
-        self.parts.append((keys, np.ones(len(keys), np.int64) if counts is None else counts))
-        self.size += len(keys)
-        if self.size >= _HELD_PAIRS:
-            self.parts = [self.total()]
-            self.size = len(self.parts[0][0]) // 2
 
-    def total(self) -> tuple[np.ndarray, np.ndarray]:
-        none = np.zeros(0, np.int64)
-        return _added(*(np.concatenate([none, *arrays]) for arrays in zip((none, none), *self.parts)))
-
-
-def _sums_by_part(kind: str, sums: _Sums, bits: int) -> Iterator[pa.RecordBatch]:
-    keys, counts = sums.total()
-    parts = keys >> (64 - bits) if bits else np.zeros(len(keys), np.int64)
-    for cut in np.split(np.arange(len(keys)), np.flatnonzero(np.diff(parts)) + 1):
-        if len(cut):
-            here = slice(cut[0], cut[-1] + 1)
-            row = [kind], [int(parts[cut[0]])], [keys[here].tobytes()], [counts[here].tobytes()]
-            yield pa.record_batch([pa.array(value) for value in row], ["kind", "part", "keys", "counts"])
-
-
-def _count(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
-    words, pairs = _Sums(), _Sums()
-    for batch in slices(batches, "text"):
-        tokens, before, _ = _sequence(batch.column("text"))
-        words.add(*_added(tokens.view(np.int64), np.ones(len(tokens), np.int64)))
-        pairs.add(_pair_keys(before, tokens))
-    yield from _sums_by_part("word", words, bits)
-    yield from _sums_by_part("pair", pairs, bits)
+def _runs(texts: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The first token of each text, and the runs of one, two and three tokens that end at each token."""
+    words = Words(texts, lower=True)
+    tokens = np.insert(words.hashes(), words.first[1:], _END)
+    first = words.first[:-1] + np.arange(len(words.counts))
+    runs = [tokens]
+    for start in _STARTS:
+        runs.append(_joined(_shifted(runs[-1], start, first), tokens))
+    return first, runs
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict[str, _Sums]]]:
-    """The sums of each part; rows arrive sorted by part."""
-    now, sums = None, {}
+def _merged(held: list[tuple[np.ndarray, list[np.ndarray]]]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Distinct keys in order, with the sums of their columns; ``held`` is emptied to free its memory."""
+    keys = np.concatenate([keys for keys, _ in held])
+    order = np.argsort(keys)
+    keys = keys[order]
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    keys, sums = keys[heads], []
+    for n in range(len(held[0][1])):
+        sums.append(np.add.reduceat(np.concatenate([columns[n] for _, columns in held])[order], heads))
+    held.clear()
+    return keys, sums
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values, first bytes of all first, so that those which are alike take little room."""
+    return pa.compress(values.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd", asbytes=True), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _sums_by_part(held: list, bits: int) -> Iterator[pa.RecordBatch]:
+    keys, columns = _merged(held)
+    parts = (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1), len(keys)]
+    for start, stop in zip(cuts[:-1], cuts[1:]):
+        steps = np.diff(keys[start:stop], prepend=np.uint64(0))
+        row = {"part": int(parts[start]), "size": int(stop - start), "keys": _packed(steps)}
+        row["columns"] = [_packed(values[start:stop]) for values in columns]
+        yield pa.RecordBatch.from_pylist([row])
+
+
+def _count(batches: Iterator[pa.RecordBatch], length: int, longer: Level | None, bits: int) -> Iterator[pa.RecordBatch]:
+    """Sums of the runs of ``length`` tokens, sent on whenever many have come together."""
+    table, off = (longer.open(), longer.discounts) if longer else (None, None)
+    held, size = [], 0
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        first, runs = _runs(batch.column("text"))
+        keys, once = runs[length - 1], np.ones(len(runs[0]))
+        if longer:
+            seen, counts = table.values(runs[length])[:2] if longer.columns > 1 else table.values(runs[length]) * 2
+            follows = [counts / seen, off[np.minimum(counts, 3).astype(int)] / seen]
+            ends = np.append(first[1:], len(keys)) - 1
+            columns = [np.append(once, 0), np.append(1 / seen, 0)]
+            for values in follows:
+                moved = np.append(values[1:], [0, values[first].sum()])
+                moved[ends] = 0
+                columns.append(moved)
+            held.append(_merged([(np.append(keys, _STARTS[length - 1]), columns)]))
+        else:
+            held.append(_merged([(keys, [once])]))
+        size += len(held[-1][0])
+        if size >= _HELD_RUNS:
+            yield from _sums_by_part(held, bits)
+            held, size = [], 0
+    if held:
+        yield from _sums_by_part(held, bits)
+
+
+def _add(batches: Iterator[pa.RecordBatch], folder: str, bits: int) -> Iterator[pa.RecordBatch]:
+    """Write the totals of each part; rows arrive sorted by part."""
+    now, held = None, []
     for batch in batches:
-        for row in range(batch.num_rows):
-            kind, part = batch.column("kind")[row].as_py(), batch.column("part")[row].as_py()
-            if part != now:
-                if sums:
-                    yield now, sums
-                now, sums = part, {}
-            arrays = (np.frombuffer(batch.column(name)[row].as_buffer(), np.int64) for name in ("keys", "counts"))
-            sums.setdefault(kind, _Sums()).add(*arrays)
-    if sums:
-        yield now, sums
-
-
-def _classes(counts: np.ndarray) -> np.ndarray:
-    """How many counts are 1, 2, 3 and 4."""
-    return np.bincount(np.minimum(counts, 5), minlength=6)[1:5]
-
-
-def _save(path: str, **arrays: np.ndarray) -> None:
-    for name, values in arrays.items():
-        np.save(f"{path}.{name}.npy", values)
-
-
-def _add_pairs(batches: Iterator[pa.RecordBatch], folder: str, bits: int) -> Iterator[pa.RecordBatch]:
-    """Write the counts of each part, and pass on how many words each word follows.
-
-    Along with the pairs, each first word gets how many of its pairs occur
-    once, twice and more often.
-    """
-    none, followed = pa.array([None], pa.binary()), _Sums()
-    for part, sums in _parts(batches):
-        words, counts = sums.get("word", _Sums()).total()
-        pairs, together = sums["pair"].total()
-        path = f"{folder}/{uuid.uuid4().hex}"
-        _save(path, key=pairs, count=together.astype(np.int32 if together.max() < 1 << 31 else np.int64))
-        first = _short(pairs)
-        heads = np.flatnonzero(np.append(True, first[1:] != first[:-1]))
-        sizes = [np.add.reduceat(test.astype(np.int64), heads) for test in (together == 1, together == 2, together > 2)]
-        once, twice, more = sizes
-        _save(path + "-first", key=first[heads], once=once, twice=twice, more=more, all=np.add.reduceat(together, heads))
-        _save(path + "-word", key=words, count=counts)
-        followed.add(*_added(pairs << 32, np.ones(len(pairs), np.int64)))
-        total = [["total"], [part], none, none, [part], [path], [int(counts.sum())], [len(words)]]
-        yield _row(total, _classes(together))
-    for batch in _sums_by_part("followed", followed, bits):
-        yield _row([*batch.columns, [None], [None], [None], [None]], None)
-
-
-def _row(values: list, classes: np.ndarray | None) -> pa.RecordBatch:
-    kinds = [pa.string(), pa.int64(), pa.binary(), pa.binary(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-    names = ["kind", "part", "keys", "counts", "of", "path", "tokens", "types", "classes"]
-    last = pa.array([None if classes is None else classes.tolist()], pa.list_(pa.int64()))
-    return pa.record_batch([*(pa.array(v, k) if isinstance(v, list) else v for v, k in zip(values, kinds)), last], names)
-
-
-def _add_followed(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    for part, sums in _parts(batches):
-        keys, counts = sums["followed"].total()
-        path = f"{folder}/{uuid.uuid4().hex}"
-        _save(path, key=keys, count=counts)
-        row = [part], [path], [int(counts.sum())], [len(keys)], [_classes(counts).tolist()]
-        yield pa.record_batch([pa.array(value) for value in row], ["part", "path", "tokens", "types", "classes"])
+        for row in batch.to_pylist():
+            if held and row["part"] != now:
+                yield _write(now, held, folder, bits)
+                held = []
+            now, size = row["part"], row["size"]
+            keys = np.cumsum(_unpacked(row["keys"], size, np.uint64), dtype=np.uint64)
+            held.append((keys, [_unpacked(data, size, np.float64) for data in row["columns"]]))
+            if len(held) > 1 and sum(len(keys) for keys, _ in held[1:]) > max(_HELD_RUNS // 2, len(held[0][0])):
+                held = [_merged(held)]
+    if held:
+        yield _write(now, held, folder, bits)
+
+
+def _write(part: int, held: list, folder: str, bits: int) -> pa.RecordBatch:
+    keys, columns = _merged(held)
+    columns[:3] = [np.rint(values).astype(np.int64) for values in columns[:3]]
+    path = f"{folder}/{uuid.uuid4().hex}"
+    write_counts(path, bits, keys, columns)
+    seen, counts = columns[0], columns[min(1, len(columns) - 1)]
+    row = {"part": part, "path": path, "seen": int(seen.sum()), "types": int((seen > 0).sum())}
+    row |= {"distinct": int(counts.sum()), "classes": np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()}
+    return pa.RecordBatch.from_pylist([row])
 
 
 def _discounts(classes: np.ndarray) -> np.ndarray:
@@ -248,41 +246,36 @@ def _discounts(classes: np.ndarray) -> np.ndarray:
     return np.clip([0.0, *steps], 0.0, [0.0, 1.0, 2.0, 3.0])
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: PairModel) -> Iterator[pa.RecordBatch]:
-    words, firsts = ([(low, path + end) for low, path in model.pairs] for end in ("-word", "-first"))
-    word_table, first_table, pair_table, followed_table = map(SortedFiles, (words, firsts, model.pairs, model.words))
-    off, lower_off = model.pair_discounts, model.word_discounts
-    spread = model.word_classes @ lower_off[1:] / model.followed_pairs if model.followed_pairs else 1.0
-
-    def looked_up(table: SortedFiles, keys: np.ndarray, *names: str) -> list[np.ndarray]:
-        distinct, where = np.unique(keys, return_inverse=True)
-        return [values[where] for values in table.numbers(distinct, list(names))]
-
-    for batch in slices(batches, "text"):
-        tokens, before, first = _sequence(batch.column("text"))
-        distinct, where = np.unique(tokens.view(np.int64), return_inverse=True)
-        (count,) = word_table.numbers(distinct, ["count"])
-        (follows,) = looked_up(followed_table, _short(distinct), "count")
-        lower = spread / (model.types + 1)
-        if model.followed_pairs:
-            lower = lower + (follows - lower_off[np.minimum(follows, 3).astype(int)]) / model.followed_pairs
-        base = np.log10((count + 1) / (model.tokens + model.types + 1))
-        once, twice, more, every = looked_up(first_table, _short(before.view(np.int64)), "once", "twice", "more", "all")
-        (together,) = looked_up(pair_table, _pair_keys(before, tokens), "count")
-        known = every > 0
-        every = np.where(known, every, 1)
-        left = np.where(known, (once * off[1] + twice * off[2] + more * off[3]) / every, 1.0)
-        chance = (together - off[np.minimum(together, 3).astype(int)]) / every + left * (lower + np.zeros(len(distinct)))[where]
-        sizes = np.diff(np.append(first, len(tokens)))
+def _score(batches: Iterator[pa.RecordBatch], model: list[Level]) -> Iterator[pa.RecordBatch]:
+    tables, words = [level.open() for level in model], model[0]
+    rest = np.append(words.classes[:2], words.types - words.classes[:2].sum())
+    spread = rest @ words.discounts[1:] / words.total if words.total else 1.0
+
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        first, runs = _runs(batch.column("text"))
+        chance, total, left = spread / (words.types + 1), max(words.total, 1), 1.0
+        for n, (level, table, keys) in enumerate(zip(model, tables, runs)):
+            longest = n == ORDER - 1
+            columns = table.values(keys if longest else np.append(keys, _STARTS[n]))
+            counts = columns[0 if longest else 1][: len(keys)]
+            chance = (counts - level.discounts[np.minimum(counts, 3).astype(int)]) / total + left * chance
+            if n == 0:
+                seen = columns[0][:-1]
+            if not longest:
+                total, taken = (_shifted(values[:-1], values[-1:], first) for values in columns[2:])
+                left = np.where(total > 0, taken / np.maximum(total, 1), 1.0)
+                total = np.maximum(total, 1)
+        base = np.log10((seen + 1) / (words.seen + words.types + 1))
+        sizes = np.diff(np.append(first, len(seen)))
         text = np.repeat(np.arange(len(first)), sizes)
         columns = {name: batch.column(name) for name in batch.schema.names}
         yield pa.record_batch(
             columns
             | {
                 "n_tokens": pa.array(sizes),
-                "n_known": pa.array(np.bincount(text, count[where] > 0, len(first)).astype(np.int64)),
-                "train_tokens": pa.array(np.full(len(first), model.tokens, np.int64)),
-                "base_score": pa.array(np.bincount(text, base[where], len(first))),
+                "n_known": pa.array(np.bincount(text, seen > 0, len(first)).astype(np.int64)),
+                "train_tokens": pa.array(np.full(len(first), words.seen, np.int64)),
+                "base_score": pa.array(np.bincount(text, base, len(first))),
                 "score": pa.array(np.bincount(text, np.log10(chance), len(first))),
             }
         )
@@ -292,7 +285,7 @@ def scored_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probabilities of all texts under a model that a seventh of them had no part in."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
-    scored = score_texts(documents, train_pair_model(documents.where(~held_out)))
+    scored = score_texts(documents, train_ngram_model(documents.where(~held_out)))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

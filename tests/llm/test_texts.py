@@ -14,7 +14,7 @@ import tiktoken
 from logscope.llm import bpe, ngram_model
 from logscope.llm.mixing import document_copies, mix_sources
 from logscope.llm.near_duplicates import near_duplicate_groups
-from logscope.llm.ngram_model import score_texts, train_pair_model
+from logscope.llm.ngram_model import score_texts, train_ngram_model
 from logscope.llm.quality import score_quality, train_quality
 from logscope.llm.repeats import remove_repeats
 from logscope.llm.token_counts import count_pieces, count_tokens
@@ -107,16 +107,18 @@ def test_counts_come_from_the_best_of_all_cuts(spark):
     assert [row["n_tokens"] for row in rows] == [-best(b"abca")[1] - best(b" ab")[1], 0, 0]
 
 
-def test_pair_model_equals_the_formula(spark, monkeypatch):
+def test_model_of_three_words_equals_the_formula(spark, monkeypatch):
     monkeypatch.setattr(ngram_model, "PART_BYTES", 100)
     rng = random.Random(8)
     vocabulary = [f"w{n}" for n in range(60)]
-    texts = [" ".join(rng.choices(vocabulary, [1 / (n + 1) for n in range(60)], k=12)) for _ in range(40)]
-    model = train_pair_model(_documents(spark, texts))
+    texts = [" ".join(rng.choices(vocabulary, [1 / (n + 1) for n in range(60)], k=12)) for _ in range(60)]
+    texts += ["w0 w1 w2 " * 300]
+    model = train_ngram_model(_documents(spark, texts))
     tokens = [[*text.split(), "</s>"] for text in texts]
     words = Counter(word for text in tokens for word in text)
-    pairs = Counter(pair for text in tokens for pair in zip(["<s>", *text], text))
-    follows = Counter(word for _, word in pairs)
+    triples = Counter(run for text in tokens for run in zip(["<s>", "<s>", *text], ["<s>", *text], text))
+    pairs = Counter(run[1:] for run in triples)
+    singles = Counter(run[1:] for run in pairs)
 
     def discounts(counts):
         n = [0, *(sum(count == k for count in counts.values()) for k in range(1, 5))]
@@ -124,23 +126,24 @@ def test_pair_model_equals_the_formula(spark, monkeypatch):
         steps = [k - (k + 1) * share * n[k + 1] / n[k] for k in (1, 2, 3)]
         return [0, *(min(max(step, 0), k) for k, step in enumerate(steps, 1))]
 
-    off, lower_off = discounts(pairs), discounts(follows)
+    levels = {len(next(iter(counts))): (counts, discounts(counts)) for counts in (singles, pairs, triples)}
 
-    def chance(before, word):
-        total = sum(follows.values())
-        spread = sum(lower_off[min(count, 3)] for count in follows.values()) / total
-        lower = (follows[word] - lower_off[min(follows[word], 3)]) / total + spread / (len(words) + 1)
-        after = [count for (first, _), count in pairs.items() if first == before]
+    def chance(run):
+        if not run:
+            return 1 / (len(words) + 1)
+        counts, off = levels[len(run)]
+        after = [count for other, count in counts.items() if other[:-1] == run[:-1]]
         if not after:
-            return lower
+            return chance(run[1:])
         left = sum(off[min(count, 3)] for count in after)
-        return (pairs[before, word] - off[min(pairs[before, word], 3)] + left * lower) / sum(after)
+        return (counts[run] - off[min(counts[run], 3)] + left * chance(run[1:])) / sum(after)
 
-    asked = ["w0 w1 W0 unseen w2 w55", None, "", texts[0]]
+    assert sum(chance(("w0", "w1", word)) for word in [*words, "unseen"]) == pytest.approx(1)
+    asked = ["w0 w1 W0 unseen w2 w55", None, "", texts[0], "w0 w1 w2 w0 w1 w2"]
     for row in score_texts(_documents(spark, asked), model).collect():
         text = [*(asked[row["doc_id"]] or "").lower().split(), "</s>"]
         assert (row["n_tokens"], row["n_known"]) == (len(text), sum(word in words for word in text))
-        want = sum(math.log10(chance(*pair)) for pair in zip(["<s>", *text], text))
+        want = sum(math.log10(chance(run)) for run in zip(["<s>", "<s>", *text], ["<s>", *text], text))
         base = sum(math.log10((words[word] + 1) / (words.total() + len(words) + 1)) for word in text)
         assert (row["score"], row["base_score"]) == pytest.approx((want, base))
 
