@@ -8,6 +8,8 @@ import random
 import struct
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -18,6 +20,7 @@ from logscope.llm.ngram_model import score_texts, train_ngram_model
 from logscope.llm.quality import score_quality, train_quality
 from logscope.llm.repeats import remove_repeats
 from logscope.llm.token_counts import count_pieces, count_tokens
+from logscope.llm.words import Words
 
 ODD_TEXTS = [None, "", "  ", "one", "\n\n a \n b   c\x1c\n", "don't 's\r\n\r\n", "中文 字　　 三", "x" * 300]
 SCHEMA = "doc_id long, text string, source string, digest string, n_words string, size string"
@@ -148,6 +151,17 @@ def test_model_of_three_words_equals_the_formula(spark, monkeypatch):
         assert (row["score"], row["base_score"]) == pytest.approx((want, base))
 
 
+def test_unseen_word_is_not_taken_for_one_with_a_similar_hash(spark):
+    names = [f"w{n}" for n in range(400_000)]
+    hashes = Words(pa.array([" ".join(names)])).hashes() >> np.uint64(32)
+    order = np.argsort(hashes)
+    at = np.flatnonzero(np.diff(hashes[order]) == 0)[0]
+    known, similar = names[order[at]], names[order[at + 1]]
+    model = train_ngram_model(_documents(spark, [f"a {known} b", f"c {known} b", "a b", "b c a"]))
+    scores = [row["score"] for row in score_texts(_documents(spark, [f"a {similar}", "a unseen"]), model).collect()]
+    assert scores[0] == pytest.approx(scores[1])
+
+
 def test_quality_model_learns_and_survives_odd_rows(spark):
     rng = random.Random(4)
     good = [_words(rng, 30) + "." for _ in range(150)]
