@@ -18,6 +18,7 @@ from logscope.llm.near_duplicates import near_duplicate_groups
 from logscope.llm.quality import score_quality, train_quality
 from logscope.llm.repeats import remove_repeats
 from logscope.llm.tables import stored
+from logscope.operators.ranking import number_rows
 from logscope.sources.tables import read_table
 
 
@@ -28,9 +29,24 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that overlaps by at least 80 %."""
-    copies = near_duplicate_groups(docs, 80).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of each group that overlaps by at least 80 %.
+
+    Where ids repeat, rows are judged by id and text together: of rows equal in
+    both one is kept, and other texts under the same id are documents of their
+    own. Rows without id are all kept.
+    """
+    named = docs.where("doc_id is not null")
+    if named.groupBy("doc_id").count().where("count > 1").isEmpty():
+        copies = near_duplicate_groups(docs, 80).where("not kept").select("doc_id").distinct()
+        return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    key = ["doc_id", "_digest"]
+    named = named.withColumn("_digest", F.coalesce(F.sha2("text", 256), F.lit("")))
+    numbers = number_rows(named.select(*key).distinct(), [F.col(name) for name in key], "_row")
+    rows = stored(named.dropDuplicates(key).join(numbers, key), "numbered-documents")
+    groups = near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"), 80)
+    copies = groups.where("not kept").select(F.col("doc_id").alias("_row"))
+    kept = rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

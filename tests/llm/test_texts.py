@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 import tiktoken
 
+from corpus_pipeline import keep_one_of_near_copies
 from logscope.llm import bpe, ngram_model
 from logscope.llm.mixing import document_copies, mix_sources
 from logscope.llm.near_duplicates import near_duplicate_groups
@@ -162,6 +163,15 @@ def test_unseen_word_is_not_taken_for_one_with_a_similar_hash(spark):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_near_copies_are_judged_by_row_where_ids_repeat(spark):
+    rng = random.Random(9)
+    text, other = _words(rng, 200), _words(rng, 200)
+    rows = [(1, text), (1, text), (5, other), (5, text + " end"), (7, None), (7, None), (None, text)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(row) for row in keep_one_of_near_copies(spark, documents, "").collect()]
+    assert Counter(kept) == Counter([(1, text), (5, other), (7, None), (None, text)])
+
+
 def test_quality_model_learns_and_survives_odd_rows(spark):
     rng = random.Random(4)
     good = [_words(rng, 30) + "." for _ in range(150)]
