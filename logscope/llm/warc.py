@@ -28,7 +28,7 @@ from logscope.sources.tables import read_table
 DICTIONARY_MAGIC = 0x184D2A5D
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_PAGES = 1000
-SAMPLE_BYTES = 8 << 10
+SAMPLE_BYTES = 8 << 20
 FILE_BYTES = 64 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD_ID = "tag:logscope,2026:page/"
@@ -60,15 +60,30 @@ def with_record_types(pages: DataFrame, smallest: int = 1000) -> DataFrame:
     )
 
 
-def train_dictionary(pages: DataFrame) -> bytes:
-    """A Zstandard dictionary from the first 8 KB of up to 1,000 pages; empty if they are too few.
+def train_dictionary(pages: DataFrame, now: str) -> bytes:
+    """A Zstandard dictionary from complete records, headers included; empty if they are too few.
 
-    The sample only affects how small the archive gets.
+    Of the 1,000 pages whose ids have the smallest hashes, those are taken in
+    turn that still fit into 8 MB of html. The sample only affects how small
+    the archive gets.
     """
-    sample = pages.where("html <> ''").select(F.encode(F.substring("html", 1, SAMPLE_BYTES), "UTF-8")).limit(SAMPLE_PAGES)
-    texts = [bytes(row[0]) for row in sample.collect()]
+    marked = pages.where("html <> ''").select(
+        F.col("page_id").cast("long"), "url", F.col("html").cast("binary").alias("payload")
+    )
+    marked = marked.withColumns({"_place": F.xxhash64("page_id"), "_size": F.octet_length("payload")})
+    chosen, left = {}, SAMPLE_BYTES
+    for place, size in marked.select("_place", "_size").orderBy("_place", "_size").limit(SAMPLE_PAGES).collect():
+        if place not in chosen and size <= left:
+            chosen[place] = f"{place} {size}"
+            left -= size
+    sample = marked.where(F.concat_ws(" ", "_place", "_size").isin(list(chosen.values()))).dropDuplicates(["_place"])
+    rows = sorted(sample.collect(), key=lambda row: row["_place"])
+    records = [
+        _record(row["url"], row["page_id"], bytes(row["payload"]), hashlib.sha1(row["payload"]).hexdigest(), None, now)
+        for row in rows
+    ]
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, texts).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, records).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
@@ -82,8 +97,8 @@ def write_archives(pages: DataFrame, smallest: int = 1000) -> DataFrame:
     """
     folder = mounted_folder(pages.sparkSession, "archives")
     os.makedirs(folder)
-    dictionary = train_dictionary(pages)
     now = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    dictionary = train_dictionary(pages, now)
     return stored(
         with_record_types(pages, smallest).mapInArrow(
             lambda batches: _write(batches, folder, dictionary, now), "path string, records long"

@@ -9,7 +9,7 @@ import numpy as np
 from logscope.llm import similar_vectors
 from logscope.llm.neighbours import nearest_neighbours
 from logscope.llm.similar_vectors import link_similar
-from logscope.llm.warc import read_archives, write_archives
+from logscope.llm.warc import read_archives, train_dictionary, write_archives
 
 SCHEMA = "vec_id long, embedding array<float>, label int, size string"
 ODD_VECTORS = [None, [0.0] * 8, [None] + [1.0] * 7, [float("nan")] + [1.0] * 7, [float("inf")] * 8, [1.0, 2.0], []]
@@ -28,6 +28,14 @@ def test_archives_give_back_every_page(spark):
     assert read_archives(write_archives(frame.limit(0))).count() == 0
 
 
+def test_dictionary_learns_whole_records_in_any_row_order(spark):
+    rng = np.random.default_rng(6)
+    rows = [(n, f"http://example.com/{n}", f"<p>{' '.join(map(str, rng.integers(0, 999, 300)))}</p>") for n in range(1500)]
+    schema, now = "page_id long, url string, html string", "2026-01-01T00:00:00Z"
+    first, second = (train_dictionary(spark.createDataFrame(part, schema), now) for part in (rows, rows[::-1]))
+    assert b"WARC-Payload-Digest" in first and first == second
+
+
 def _vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.standard_normal((6, 8))
