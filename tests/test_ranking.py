@@ -30,11 +30,12 @@ def test_number_rows_on_empty_input(spark):
 
 
 def test_top_k_cuts_inside_ties_by_the_next_key(spark):
-    rows = [("garden", "roses", 12), ("kitchen", "soups", 8), ("garden", "moss", 5), ("kitchen", "bread", 5), ("garage", "tyres", 3)]
-    frame = spark.createDataFrame(rows, "subject string, page string, visits bigint")
-    order = [F.col("visits").desc(), F.col("subject").asc(), F.col("page").asc()]
-    got = [(r["page"], r["position"]) for r in top_k(frame, order, 3).orderBy("position").collect()]
-    assert got == [("roses", 1), ("soups", 2), ("moss", 3)]
+    # Three rows tie at the cut; the store comes first, then the item.
+    rows = [("west", "nails", 9), ("east", "wire", 9), ("east", "rope", 9), ("north", "glue", 20)]
+    frame = spark.createDataFrame(rows, "store string, item string, sold bigint")
+    order = [F.col("sold").desc(), F.col("store").asc(), F.col("item").asc()]
+    got = [(r["item"], r["position"]) for r in top_k(frame, order, 2).orderBy("position").collect()]
+    assert got == [("glue", 1), ("rope", 2)]
 
 
 def test_top_n_per_group_with_and_without_ties(spark):

@@ -9,15 +9,19 @@ import pytest
 from logscope.operators import OverlappingRulesError
 from logscope.plans import products, provinces, tokens, visits
 
-# Made up for the tests: (subject, page, visits).
+# Made up for the tests: (subject, page, visits). One subject has four pages tied at
+# the cut of its top four, two have a single page, and one page name is empty.
 VISIT_COUNTS = [
-    ("garden", "roses", 12),
-    ("kitchen", "soups", 8),
-    ("garden", "moss", 5),
-    ("kitchen", "bread", 5),
-    ("garage", "tyres", 3),
-    ("garden", "ponds", 1),
-    ("garage", "paint", 2),
+    ("library", "keys", 1),
+    ("library", "maps", 2),
+    ("library", "", 2),
+    ("library", "globes", 2),
+    ("library", "atlas", 4),
+    ("library", "charts", 2),
+    ("harbour", "tides", 1),
+    ("museum", "maps", 3),
+    ("museum", "fossils", 3),
+    ("theatre", "tickets", 6),
 ]
 
 
@@ -36,40 +40,45 @@ def visit_folder(spark):
 
 def test_page_popularity_order(spark, visit_folder):
     rows = visits.page_popularity(spark, visit_folder).orderBy("position").collect()
-    assert [(r["page"], r["visits"], r["position"]) for r in rows] == [
-        ("roses", 12, 1), ("soups", 8, 2), ("bread", 5, 3), ("moss", 5, 4), ("tyres", 3, 5), ("paint", 2, 6), ("ponds", 1, 7)
+    assert [r["position"] for r in rows] == list(range(1, 10))
+    # Maps are read in two places and count together; ties go by page name.
+    assert [(r["page"], r["visits"]) for r in rows] == [
+        ("tickets", 6), ("maps", 5), ("atlas", 4), ("fossils", 3), ("", 2), ("charts", 2), ("globes", 2),
+        ("keys", 1), ("tides", 1),
     ]
 
 
 def test_distinct_subjects(spark, visit_folder):
-    assert sorted(r["subject"] for r in visits.distinct_subjects(spark, visit_folder).collect()) == ["garage", "garden", "kitchen"]
+    found = sorted(r["subject"] for r in visits.distinct_subjects(spark, visit_folder).collect())
+    assert found == ["harbour", "library", "museum", "theatre"]
 
 
 def test_top_pages_overall_and_per_subject(spark, visit_folder):
     overall = visits.top_pages_overall(spark, visit_folder).orderBy("position").collect()
-    assert [r["page"] for r in overall] == ["roses", "soups", "moss", "bread"]
-    for n, kept in ((4, 7), (2, 6), (1, 3)):
-        ranked = visits.top_pages_per_subject_of(visits._visit_lines(spark, visit_folder), n).collect()
-        assert len(ranked) == kept
-    fused = {(r["subject"], r["page"], r["rank"]) for r in visits.top_pages_per_subject_fused(spark, visit_folder).collect()}
+    assert [(r["subject"], r["page"]) for r in overall] == [
+        ("theatre", "tickets"), ("library", "atlas"), ("museum", "fossils"), ("museum", "maps")
+    ]
     plain = {(r["subject"], r["page"], r["rank"]) for r in visits.top_pages_per_subject(spark, visit_folder).collect()}
+    assert {(page, rank) for subject, page, rank in plain if subject == "library"} == {
+        ("atlas", 1), ("", 2), ("charts", 3), ("globes", 4)
+    }
+    assert len(plain) == 8
+    fused = {(r["subject"], r["page"], r["rank"]) for r in visits.top_pages_per_subject_fused(spark, visit_folder).collect()}
     assert fused == plain
 
 
 def test_products_sort_by_amount_then_exact_price(spark):
+    # Invented reports; most prices differ by less than one.
+    lines = ["tea 3.40 7", "figs 1.5 -2", "salt 0.8 12", "cocoa 3.9 7", "dates 1.50 -2", "coffee 3.15 7", "milk 0.85 12",
+             "tea 3.4", "tea cheap 7"]
     folder = _folder(
         spark,
-        product_lines=(
-            [("lamp 31.5 80", None, "feed_a"), ("rug 12 80", None, "feed_a"), ("vase 44 80", None, "feed_a"),
-             ("a 2.9 10", None, "feed_b"), ("b 2.1 10", None, "feed_b"), ("c 9.0 20", None, "feed_b"),
-             ("d 2.1 10", None, "feed_b"), ("a 2.0", None, "manual"), ("a x 1", None, "manual")],
-            "line string, reported_at timestamp, source string",
-        ),
+        product_lines=([(line, None, "feed_a") for line in lines], "line string, reported_at timestamp, source string"),
     )
     rows = products.products_by_sales(spark, folder).orderBy("position").collect()
-    assert [r["name"] for r in rows] == ["rug", "lamp", "vase", "c", "b", "d", "a"]
+    assert [r["name"] for r in rows] == ["salt", "milk", "coffee", "tea", "cocoa", "dates", "figs"]
     malformed = {r["line"] for r in products.malformed_product_lines(spark, folder).collect()}
-    assert malformed == {"a 2.0", "a x 1"}
+    assert malformed == {"tea 3.4", "tea cheap 7"}
 
 
 def test_count_around_pivot(spark):
@@ -113,7 +122,7 @@ def test_partition_by_subject_keeps_each_subject_in_one_partition(spark, visit_f
     laid_out = visits.partition_by_subject(spark, visit_folder)
     tagged = laid_out.withColumn("part", F.spark_partition_id())
     spread = tagged.groupBy("subject").agg(F.countDistinct("part").alias("parts")).collect()
-    assert {r["subject"]: r["parts"] for r in spread} == {"garden": 1, "kitchen": 1, "garage": 1}
+    assert {r["subject"]: r["parts"] for r in spread} == dict.fromkeys(("harbour", "library", "museum", "theatre"), 1)
     assert sorted((r["subject"], r["page"], r["visits"]) for r in laid_out.collect()) == sorted(VISIT_COUNTS)
 
 
