@@ -206,3 +206,61 @@ def _run_starts(order) -> Column:
     prev_label = F.lag("province").over(order)
     continues = (prev_end + 1 == F.col("start_ip")) & (prev_label == F.col("province"))
     return F.coalesce(~continues, F.lit(True))
+
+
+def merge_ranges(ranges: DataFrame, *labels: str) -> DataFrame:
+    """Join ranges of equal ``labels`` that overlap or touch into maximal ones: ``*labels, start_ip, end_ip``.
+
+    Ranges may overlap in any way, and without labels all of them are joined.
+    They are first cut at the borders of the 256 top-byte blocks and joined
+    inside each block. Only runs that reach a border, at most two a block, can
+    go on in the next one; these meet in a second pass.
+    """
+    block = F.shiftleft(F.col("_blk"), 24)
+    pieces = ranges.select(
+        *labels, "start_ip", "end_ip", F.explode(F.expr("sequence(start_ip >> 24, end_ip >> 24)")).alias("_blk")
+    ).withColumns({"start_ip": F.greatest("start_ip", block), "end_ip": F.least("end_ip", block + 16777215)})
+    runs = _joined_runs(pieces, *labels, "_blk")
+    at_border = (F.col("start_ip") % 16777216 == 0) | (F.col("end_ip") % 16777216 == 16777215)
+    open_runs = runs.where(at_border).withColumn("_blk", F.lit(0))
+    joined = _joined_runs(open_runs, *labels, "_blk")
+    return runs.where(~at_border).drop("_blk").unionByName(joined.drop("_blk"))
+
+
+def _joined_runs(ranges: DataFrame, *groups: str) -> DataFrame:
+    """Within each group, maximal runs of ranges that overlap or touch."""
+    order = Window.partitionBy(*groups).orderBy("start_ip", "end_ip")
+    reached = F.max("end_ip").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("start_ip") > reached + 1, F.lit(True)).cast("int")
+    run = F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        ranges.withColumn("_new", opens)
+        .withColumn("_run", run)
+        .groupBy(*groups, "_run")
+        .agg(F.min("start_ip").alias("start_ip"), F.max("end_ip").alias("end_ip"))
+        .drop("_run")
+    )
+
+
+def network_blocks(ranges: DataFrame) -> DataFrame:
+    """Split disjoint ranges into the fewest aligned blocks; adds ``start_ip`` and ``prefix_length``.
+
+    A block of a given size belongs to the result when it fits into the range
+    and the aligned block of twice its size around it does not. Of all blocks
+    of one size in a range, only the first and the last can be such: any other
+    has neighbours on both sides, so its double fits. Each range thus gives at
+    most two blocks for each of the 33 sizes. Other columns are kept.
+    """
+    others = [name for name in ranges.columns if name not in ("start_ip", "end_ip")]
+    low, high = F.col("start_ip"), F.col("end_ip") + 1
+    sized = ranges.select("*", F.explode(F.expr("sequence(0, 32)")).alias("_bits"))
+    sized = sized.withColumn("_size", F.expr("shiftleft(1L, _bits)"))
+    size = F.col("_size")
+    first, last = F.ceil(low / size) * size, F.floor(high / size) * size - size
+    candidates = sized.select("*", F.explode(F.array_distinct(F.array(first, last))).alias("_at"))
+    at, double = F.col("_at"), F.col("_at") - F.col("_at") % (size * 2)
+    fits = (at >= low) & (at + size <= high)
+    double_fits = (double >= low) & (double + size * 2 <= high) & (F.col("_bits") < 32)
+    return candidates.where(fits & ~double_fits).select(
+        *others, at.alias("start_ip"), (F.lit(32) - F.col("_bits")).alias("prefix_length")
+    )

@@ -9,9 +9,10 @@ truncated difference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logscope.functions.times import utc_date
 from logscope.operators.ranking import number_rows, top_k
 from logscope.operators.records import parse_products as parse_product_fields
 from logscope.operators.records import well_formed_products
@@ -173,6 +174,66 @@ LATEST_PRODUCT_STATE_SQL = _BASE + (
 )
 
 
+def merge_price_points(current: DataFrame | None, reports: DataFrame) -> DataFrame:
+    """The price of each product at each time it was reported: ``name, reported_at, price, amount``.
+
+    Of several reports at one time, that with the larger amount holds, then
+    that with the larger price. Points already in ``current`` are merged with
+    the new ones by the same rule, so merging the same reports twice, or in any
+    order, changes nothing.
+    """
+    columns = ("name", "reported_at", "price", "amount")
+    points = well_formed_products(reports, keep=("reported_at",)).where(F.col("reported_at").isNotNull())
+    points = points.select(*columns)
+    if current is not None:
+        points = points.unionByName(current.select(*columns))
+    best = points.groupBy("name", "reported_at").agg(F.max(F.struct("amount", "price")).alias("best"))
+    return best.select("name", "reported_at", "best.price", "best.amount")
+
+
+def price_periods(points: DataFrame) -> DataFrame:
+    """Periods of constant price from the points of :func:`merge_price_points`.
+
+    ``valid_to`` is the start of the product's next period, NULL for its last.
+    Points that repeat the price before them are dropped by product and day
+    first, so a product with very many reports reaches the pass over all its
+    days with little more than its price changes.
+    """
+    day = Window.partitionBy("name", utc_date(F.col("reported_at"))).orderBy("reported_at")
+    name = Window.partitionBy("name").orderBy("reported_at")
+    changes = points.select("name", "reported_at", "price")
+    for order in (day, name):
+        changes = changes.withColumn("_before", F.lag("price").over(order))
+        changes = changes.where(F.col("_before").isNull() | (F.col("_before") != F.col("price"))).drop("_before")
+    valid_to = F.lead("reported_at").over(name)
+    return changes.select("name", "price", F.col("reported_at").alias("valid_from"), valid_to.alias("valid_to"))
+
+
+def product_price_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Merge all reports into the price history at ``table`` and return its periods.
+
+    ``table`` holds the reported prices (``points``), which late reports can
+    correct at any time, and the ``periods`` derived from them. Both are
+    written as new versions, points first, so a run that stops part-way loses
+    nothing and the next run completes it.
+    """
+    target = table or run_folder(spark, "price_history")
+    known = read_newest_version(spark, f"{target}/points")
+    points = write_version(merge_price_points(known, _reports(spark, data_dir)), f"{target}/points")
+    return write_version(price_periods(points), f"{target}/periods")
+
+
+PRODUCT_PRICE_HISTORY_SQL = _BASE + r"""
+, points AS (
+  SELECT name, reported_at, price FROM good_products
+  QUALIFY row_number() OVER (PARTITION BY name, reported_at ORDER BY amount DESC, price DESC) = 1
+), changes AS (
+  SELECT * FROM points QUALIFY lag(price) OVER (PARTITION BY name ORDER BY reported_at) IS DISTINCT FROM price
+)
+SELECT name, price, reported_at AS valid_from, lead(reported_at) OVER (PARTITION BY name ORDER BY reported_at) AS valid_to
+FROM changes"""
+
+
 def approx_price_quantiles(
     spark: SparkSession,
     data_dir: str,

@@ -53,6 +53,31 @@ attributed AS (
   FROM access a LEFT JOIN rules r ON a.ip_num BETWEEN r.start_ip AND r.end_ip
 )"""
 
+# Distinct timed access rows with path (field 3 up to its first question mark) and status.
+REQUESTS_CTE = r"""
+requests AS (
+  SELECT ip_num, event_time, string_split(f[4], '?')[1] AS path,
+         CASE WHEN regexp_full_match(f[5], '[0-9]{3}') THEN CAST(f[5] AS INTEGER) END AS status
+  FROM (SELECT DISTINCT line, source_file, received_at, ip_num, event_time, string_split(line, '|') AS f FROM access)
+  WHERE event_time IS NOT NULL
+)"""
+
+# Requests with a valid address and the start of the session they belong to.
+SESSIONS_CTE = r"""
+paused AS (
+  SELECT *, epoch(event_time) - epoch(lag(event_time) OVER (PARTITION BY ip_num ORDER BY event_time)) AS pause
+  FROM requests WHERE ip_num IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE pause IS NULL OR pause > 1800)
+              OVER (PARTITION BY ip_num ORDER BY event_time) AS session
+  FROM paused
+),
+sessions AS (
+  SELECT ip_num, event_time, path, min(event_time) OVER (PARTITION BY ip_num, session) AS session_start
+  FROM numbered
+)"""
+
 # Visit URLs with page (after the last slash) and subject (NULL when malformed).
 VISITS_CTE = r"""
 visits AS (
