@@ -17,15 +17,19 @@ from logscope.llm.mixing import mix_sources
 from logscope.llm.near_duplicates import near_duplicate_groups
 from logscope.llm.quality import score_quality, train_quality
 from logscope.llm.repeats import remove_repeats
-from logscope.llm.tables import stored
+from logscope.llm.tables import set_aside, stored
 from logscope.operators.ranking import number_rows
 from logscope.sources.tables import read_table
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality model scores below one half; it learns from the ``labels`` table."""
+    """Drop documents that the quality model scores below one half; it learns from the ``labels`` table.
+
+    Null and empty texts are scored like any other, and equal texts get equal scores.
+    """
     model = train_quality(docs, read_table(spark, sf_dir, "labels"))
-    return score_quality(docs, model).where("score >= 0.5").select(*docs.columns)
+    rows, back = set_aside(docs, "score")
+    return score_quality(rows, model).where("score >= 0.5").drop("score").withColumnsRenamed(back)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,18 +54,31 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words and more that an earlier document holds; texts left without words go."""
-    cut = remove_repeats(docs, 50).where("n_removed = 0 or n_removed < n_words")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Cut passages of 50 words and more that an earlier document holds; texts left without words go.
+
+    Texts that had no words, null ones included, stay. Rows that repeat an id
+    don't cut each other, and rows without id stay as they are.
+    """
+    rows, back = set_aside(docs, "n_words", "n_removed")
+    cut = remove_repeats(rows, 50).where("n_removed = 0 or n_removed < n_words").drop("n_words", "n_removed")
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.withColumn("n_chars", length).withColumnsRenamed(back)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or thin out documents so that each source reaches its share."""
+    """Repeat or thin out documents so that each source reaches its share.
+
+    A null source is a source of its own. Null and empty texts have no words
+    and come as often as their source is repeated.
+    """
     return mix_sources(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts, and mark with ``exact`` whether the ids decode to the text again."""
+    """Encode the texts, and mark with ``exact`` whether the ids decode to the text again.
+
+    A null text is encoded like an empty one, to no ids. Every row gives one row.
+    """
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     decoded = decode_tokens(encode_texts(docs, rank_file), rank_file)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")

@@ -7,9 +7,12 @@ share theirs. The stretch of windows around one anchor is the match extended
 as far as it goes both ways:
 
 1. A stretch that an earlier document holds as a whole is a repeat.
-2. Stretches that share an anchor but differ at an end are compared window by
-   window, again by hash, so that thousands of copies of a passage meet in a
-   sum instead of in pairs.
+2. Stretches that share an anchor but differ at an end are cut into pieces of
+   eight windows, counted from the anchor, and these are compared again.
+3. Only in pieces that still differ are single windows compared.
+
+Each step compares hashes, so thousands of copies of a passage meet in a minimum
+instead of in pairs.
 
 Overlapping repeats are joined into maximal ones before they are cut out.
 """
@@ -35,6 +38,7 @@ from logscope.llm.words import (
 from logscope.sources.tables import read_table
 
 ANCHOR_WORDS = 12
+PIECE = 8
 _STEP = np.uint64(0xA0761D6478BD642F)
 
 
@@ -68,36 +72,46 @@ def repeated_passages(documents: DataFrame, length: int = 50) -> DataFrame:
         .select("anchor", "varies")
     )
     shared = stored(stretches.join(anchors, "anchor"), "shared-stretches")
-    holders = shared.groupBy("anchor", "content").agg(F.min("doc_id").alias("holder"))
-    matched = stored(shared.join(holders, ["anchor", "content"]), "matched-stretches")
-    whole = matched.where("holder < doc_id").select("doc_id", "digest", "start", "windows")
-
-    ends = matched.where("holder = doc_id and varies")
+    stretches = stored(_with_holders(shared, "stretches"), "matched-stretches")
     open_texts = stored(
-        ends.groupBy("doc_id", "digest").agg(
-            F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("stretches")
-        ),
+        stretches.where("varies and not repeated")
+        .groupBy("doc_id", "digest")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("stretches")),
         "open-stretches",
     )
-    windows = stored(
-        texts.join(sized(open_texts, 256), ["doc_id", "digest"]).mapInArrow(
-            lambda batches: _windows(batches, length),
-            "doc_id long, digest long, anchor long, content long, start int",
+    pieces = stored(
+        texts.join(sized(open_texts, lists="stretches"), ["doc_id", "digest"]).mapInArrow(
+            lambda batches: _pieces(batches, length),
+            "doc_id long, digest long, anchor long, content long, start int, windows int, hashes array<long>",
         ),
-        "windows",
+        "pieces",
     )
-    window_holders = (
-        windows.groupBy("anchor", "content")
+    pieces = stored(_with_holders(pieces, "pieces"), "matched-pieces")
+    windows = pieces.where("not repeated").select(
+        "doc_id", "digest", "anchor", "start", F.posexplode("hashes").alias("_at", "content")
+    )
+    windows = stored(windows.withColumn("start", F.expr("start + _at")).withColumn("windows", F.lit(1)).drop("_at"), "windows")
+    parts = [
+        part.where("repeated").select("doc_id", "digest", "start", "windows")
+        for part in (stretches, pieces, _with_holders(windows, "windows"))
+    ]
+    return _joined(parts[0].union(parts[1]).union(parts[2]), length)
+
+
+def _with_holders(parts: DataFrame, label: str) -> DataFrame:
+    """Add ``repeated`` to stored parts of texts: whether a document with a smaller id has the same content.
+
+    The first holders are stored before they are joined, which lets Spark
+    split the rows of a very common passage among tasks.
+    """
+    holders = (
+        parts.groupBy("anchor", "content")
         .agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
         .where("holder < last")
         .drop("last")
     )
-    single = (
-        windows.join(window_holders, ["anchor", "content"])
-        .where("holder < doc_id")
-        .select("doc_id", "digest", "start", F.lit(1).alias("windows"))
-    )
-    return _joined(whole.union(single), length)
+    marked = parts.join(stored(holders, f"{label}-holders"), ["anchor", "content"], "left")
+    return marked.withColumn("repeated", F.expr("coalesce(holder < doc_id, false)")).drop("holder")
 
 
 def _joined(found: DataFrame, length: int) -> DataFrame:
@@ -134,7 +148,7 @@ def remove_repeats(documents: DataFrame, length: int = 50) -> DataFrame:
     )
     rows = documents.drop("n_words", "n_removed")
     held = rows.withColumns({id_name: F.col("doc_id").cast("long"), digest: F.xxhash64("text")})
-    joined = held.join(sized(cuts), [id_name, digest], "left").select(*rows.columns, passages)
+    joined = held.join(sized(cuts, lists=passages), [id_name, digest], "left").select(*rows.columns, passages)
     schema = rows.select("*", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
     return joined.mapInArrow(lambda batches: _cut(batches, passages), schema)
 
@@ -170,33 +184,59 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         )
 
 
-def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Each single window of the listed stretches."""
+def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The listed stretches in pieces of up to ``PIECE`` windows, with the hashes of the windows.
+
+    Pieces start at fixed distances from the anchor, so that equal passages
+    are cut alike whatever stands around them.
+    """
     inner = min(ANCHOR_WORDS, length)
     for batch in slices(batches, "text"):
         words = Words(batch.column("text"))
         hashes = words.hashes()
-        anchors = _least(gram_hashes(hashes, inner), length - inner + 1)
+        grams, contents = gram_hashes(hashes, inner), gram_hashes(hashes, length)
+        nearest = _least_at(grams, length - inner + 1)
         lists = batch.column("stretches")
         spans = lists.flatten()
         owner = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
         start, sizes = (spans.field(name).to_numpy() for name in ("start", "windows"))
-        row = np.repeat(owner, sizes)
-        within = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        place = np.repeat(start, sizes) + within
-        at = words.first[row] + place
+        if not len(start):
+            continue
+        stretch = np.repeat(np.arange(len(start)), sizes)
+        at = words.first[owner[stretch]] + start[stretch] + np.arange(len(stretch)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        ahead = nearest[at]
+        new = np.ones(len(at), bool)
+        new[1:] = (stretch[1:] != stretch[:-1]) | (ahead[1:] != ahead[:-1]) | ((ahead - at)[1:] // PIECE != (ahead - at)[:-1] // PIECE)
+        heads = np.flatnonzero(new)
+        sizes = np.diff(np.append(heads, len(at)))
+        place = (np.arange(len(at)) - np.repeat(heads, sizes)).astype(np.uint64)
+        content = np.add.reduceat(mix(contents[at] + place * _STEP), heads)
+        row = owner[stretch[heads]]
         yield pa.record_batch(
             [
                 batch.column("doc_id").take(pa.array(row)),
                 batch.column("digest").take(pa.array(row)),
-                signed(anchors[at]),
-                signed(gram_hashes(hashes, length)[at]),
-                pa.array(place.astype(np.int32)),
+                signed(grams[ahead[heads]]),
+                signed(mix(content + sizes.astype(np.uint64))),
+                pa.array((at[heads] - words.first[row]).astype(np.int32)),
+                pa.array(sizes.astype(np.int32)),
+                pa.ListArray.from_arrays(pa.array(np.append(heads, len(at)).astype(np.int32)), signed(contents[at])),
             ],
-            ["doc_id", "digest", "anchor", "content", "start"],
+            ["doc_id", "digest", "anchor", "content", "start", "windows", "hashes"],
         )
 
 
+def _least_at(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the first smallest of each ``width`` neighbouring values is."""
+    places, size = np.arange(len(values)), 1
+    while size < width:
+        step = min(size, width - size)
+        left, right = places[:-step], places[step:]
+        places = np.where(values[right] < values[left], right, left)
+        size += step
+    return places
+
+
 def _least(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring values."""
     size = 1

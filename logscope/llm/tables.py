@@ -22,12 +22,16 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def sized(frame: DataFrame, row_bytes: int = 64) -> DataFrame:
-    """Mark a stored table for broadcast if its counted rows are few, else leave it to be shuffled.
+def sized(frame: DataFrame, row_bytes: int = 64, lists: str | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if it is small, else leave it to be shuffled.
 
-    ``row_bytes`` is the usual width of a row; the limit is 32 MB in all.
+    ``row_bytes`` is the usual width of a row and the limit is 32 MB in all.
+    Where rows hold lists, ``lists`` names that column, and each counted
+    entry adds 32 bytes.
     """
-    return F.broadcast(frame) if frame.count() * row_bytes <= BROADCAST_ROWS * 64 else frame
+    entries = F.coalesce(F.sum(F.size(lists)), F.lit(0)) if lists else F.lit(0)
+    rows, held = frame.agg(F.count(F.lit(1)), entries).first()
+    return F.broadcast(frame) if rows * row_bytes + held * 32 <= BROADCAST_ROWS * 64 else frame
 
 
 def spare_name(frame: DataFrame, name: str) -> str:
@@ -36,3 +40,13 @@ def spare_name(frame: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = "_" + name
     return name
+
+
+def set_aside(frame: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """Rename columns called like one of ``names``, and give the names to rename them back.
+
+    An operator that adds columns of these names then leaves the frame's own alone.
+    """
+    taken = {name.lower() for name in names}
+    back = {spare_name(frame, "_kept_" + name): name for name in frame.columns if name.lower() in taken}
+    return frame.withColumnsRenamed({name: spare for spare, name in back.items()}), back

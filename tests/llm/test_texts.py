@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import os
 import random
+import re
 import struct
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -19,7 +22,7 @@ from logscope.llm.mixing import document_copies, mix_sources
 from logscope.llm.near_duplicates import near_duplicate_groups
 from logscope.llm.ngram_model import score_texts, train_ngram_model
 from logscope.llm.quality import score_quality, train_quality
-from logscope.llm.repeats import remove_repeats
+from logscope.llm.repeats import documents_without_repeats, remove_repeats
 from logscope.llm.token_counts import count_pieces, count_tokens
 from logscope.llm.words import Words
 
@@ -57,6 +60,31 @@ def test_passages_of_earlier_documents_are_cut(spark):
     assert remove_repeats(_documents(spark, []).limit(0), 50).count() == 0
 
 
+def test_cut_words_and_digests_match_comparing_all_windows(spark):
+    rng = random.Random(13)
+    passages = [_words(rng, size).split() for size in (50, 57, 70, 140)] + [["again"] * 90, ["to", "and"] * 40]
+    texts = []
+    for _ in range(160):
+        words = []
+        for _ in range(rng.randrange(4)):
+            held = rng.choice(passages)
+            start = rng.choice((0, 0, rng.randrange(20)))
+            words += held[start : len(held) - rng.choice((0, 0, rng.randrange(20)))] + _words(rng, rng.choice((0, 1, 30))).split()
+        texts.append(rng.choice((" ", "\n ", "\t")).join(words))
+    texts += ODD_TEXTS + texts[:5]
+    folder = tempfile.mkdtemp(prefix="repeats-")
+    spark.createDataFrame([(n, text) for n, text in enumerate(texts)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    found = {row["doc_id"]: tuple(row)[1:] for row in documents_without_repeats(spark, folder).collect()}
+    seen = set()
+    for doc, text in enumerate(texts):
+        words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+        windows = [tuple(words[n : n + 50]) for n in range(len(words) - 49)]
+        cut = {place for n, window in enumerate(windows) if window in seen for place in range(n, n + 50)}
+        seen.update(windows)
+        kept = " ".join(word for n, word in enumerate(words) if n not in cut)
+        assert found[doc] == (len(words), len(cut), hashlib.sha256(kept.encode()).hexdigest())
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rng = random.Random(5)
     base = _words(rng, 120).split()
