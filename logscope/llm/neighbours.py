@@ -17,10 +17,10 @@ from logscope.llm.vectors import in_blocks, matrix, usable
 from logscope.sources.tables import read_table
 
 LINES = 192
-COLLISIONS = 0.45
-CHECKED = 0.15
-FIRST_WINDOW, WIDER = 0.25, 1.2
-BLOCK_VECTORS, BLOCK_QUERIES = 8192, 2048
+COLLISIONS = 0.4
+CHECKED = 0.05
+FIRST_WINDOW, WIDER = 0.5, 1.06
+BLOCK_VECTORS, BLOCK_QUERIES = 16384, 512
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, nearest: int = 5) -> DataFrame:
@@ -67,12 +67,10 @@ def _search(table: pa.Table, nearest: int) -> pa.Table:
     unit = rows / lengths[:, None]
     lines = np.random.default_rng(7).standard_normal((rows.shape[1], LINES))
     held = np.flatnonzero(~asked)
-    places = unit[held] @ lines
-    order = np.argsort(places, axis=0)
-    arrays = [(places[order[:, line], line], order[:, line]) for line in range(LINES)]
+    arrays = SortedLines(unit[held] @ lines, 2 * np.sqrt((lines * lines).sum(axis=0)).max() + 1)
     out = []
     for query in np.flatnonzero(asked):
-        near = held[_often_close(arrays, unit[query] @ lines, len(held), nearest)]
+        near = held[arrays.often_close(unit[query] @ lines, 20 * (nearest + 1))]
         near = near[ids[near] != ids[query]]
         scores = (rows[near] * rows[query]).sum(axis=1) / (lengths[near] * lengths[query])
         best = np.lexsort((ids[near], -scores))[:nearest]
@@ -81,22 +79,38 @@ def _search(table: pa.Table, nearest: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
-def _often_close(arrays: list[tuple[np.ndarray, np.ndarray]], at: np.ndarray, size: int, nearest: int) -> np.ndarray:
-    """Vectors that share enough windows with a query, once there are enough of them."""
-    wanted, width = min(size, int(CHECKED * size) + 20 * (nearest + 1)), FIRST_WINDOW
-    bounds = np.array([np.searchsorted(places, at[line]) for line, (places, _) in enumerate(arrays)])
-    low, high, counts = bounds, bounds.copy(), np.zeros(size, np.int64)
-    while True:
-        new = []
-        for line, (places, order) in enumerate(arrays):
-            left, right = np.searchsorted(places, (at[line] - width, at[line] + width))
-            new += [order[left : low[line]], order[high[line] : right]]
-            low[line], high[line] = min(left, low[line]), max(right, high[line])
-        counts += np.bincount(np.concatenate(new), minlength=size)
-        close = np.flatnonzero(counts >= COLLISIONS * LINES)
-        if len(close) >= wanted:
-            return close
-        width *= WIDER
+class SortedLines:
+    """Vectors in the order of their places on each line.
+
+    The lines lie one after the other in a single sorted array, ``apart`` from
+    start to start, so that one search finds the windows on all of them.
+    """
+
+    def __init__(self, places: np.ndarray, apart: float):
+        self.size, count = places.shape
+        order = np.argsort(places.T, axis=1)
+        self.shift, self.starts = np.arange(count) * apart, np.arange(count) * self.size
+        self.places = (np.take_along_axis(places.T, order, axis=1) + self.shift[:, None]).ravel()
+        self.order = order.ravel()
+        self.first_window = FIRST_WINDOW * float(np.median(places.std(axis=0))) if self.size else 0.0
+
+    def often_close(self, at: np.ndarray, least: int) -> np.ndarray:
+        """Vectors that share enough windows with a query, once there are enough of them."""
+        wanted, width = min(self.size, int(CHECKED * self.size) + least), max(self.first_window, 1e-3)
+        at = at + self.shift
+        low = high = np.clip(np.searchsorted(self.places, at), self.starts, self.starts + self.size)
+        counts = np.zeros(self.size, np.int64)
+        while True:
+            left = np.maximum(np.searchsorted(self.places, at - width), self.starts)
+            right = np.minimum(np.searchsorted(self.places, at + width, side="right"), self.starts + self.size)
+            left, right = np.minimum(left, low), np.maximum(right, high)
+            new = [self.order[a:b] for a, b in zip(np.append(left, high).tolist(), np.append(low, right).tolist())]
+            counts += np.bincount(np.concatenate(new), minlength=self.size)
+            low, high = left, right
+            close = np.flatnonzero(counts >= COLLISIONS * len(at))
+            if len(close) >= wanted:
+                return close
+            width *= WIDER
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

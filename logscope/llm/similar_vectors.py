@@ -22,7 +22,8 @@ from logscope.sources.tables import read_table
 
 BLOCK_VECTORS = 8192
 _SLACK = 1e-9
-_ROWS = 1024
+_LEAF = 64
+_TOGETHER = 256
 
 
 def link_similar(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
@@ -66,86 +67,147 @@ def link_similar(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
 
 @dataclass
 class CoverTree:
-    """Nodes as arrays; node ``i`` covers the vectors ``order[start[i]:stop[i]]``."""
+    """Nodes as arrays; node ``i`` covers the vectors ``order[start[i]:stop[i]]``, the first of which is its centre.
+
+    ``unit`` holds the vectors in that order. A node without children is a
+    single vector or a group of equal ones.
+    """
 
     order: np.ndarray
-    centres: np.ndarray
+    unit: np.ndarray
     start: np.ndarray
     stop: np.ndarray
     radius: np.ndarray
-    children: list[np.ndarray]
+    children: dict[int, np.ndarray]
+
+    def below(self, nodes: np.ndarray) -> np.ndarray:
+        """The children of some nodes, or the node itself where it has none."""
+        return np.concatenate([self.children.get(node, np.array([node])) for node in nodes.tolist()])
 
 
 def build_tree(vectors: np.ndarray) -> CoverTree:
-    """Cover unit vectors by nested balls of halving radii; each ball's centre is one of its vectors."""
+    """Cover unit vectors by nested balls of halving radii; each ball's centre is one of its vectors.
+
+    A ball of few vectors has each of them as a child.
+    """
     order = np.arange(len(vectors))
-    nodes, children, waiting = [(0, 0, len(vectors))], [np.zeros(0, np.int64)], [(0, 2.0)]
-    radius = [0.0]
+    start, stop, radius, children = [0], [len(vectors)], [0.0], {}
+    waiting = [(0, 2.0)]
     while waiting:
         node, reach = waiting.pop()
-        centre, start, stop = nodes[node]
-        inside = order[start:stop]
-        away = _distances(vectors[inside] @ vectors[centre])
-        radius[node] = float(away.max())
+        inside = order[start[node] : stop[node]]
+        radius[node] = float(_distances(vectors[inside] @ vectors[inside[0]]).max())
         if radius[node] <= _SLACK:
             continue
         while reach >= radius[node]:
             reach /= 2
-        own, at = [], start
-        while len(inside):
-            near = away <= reach
-            near[inside == centre] = True
-            members, inside = inside[near], inside[~near]
-            order[at : at + len(members)] = members
-            own.append(len(nodes))
-            nodes.append((int(centre), at, at + len(members)))
-            children.append(np.zeros(0, np.int64))
-            radius.append(0.0)
-            if len(members) > 1:
-                waiting.append((own[-1], reach))
-            at += len(members)
-            if len(inside):
-                centre = inside[0]
-                away = _distances(vectors[inside] @ vectors[centre])
-        children[node] = np.array(own)
-    centre, start, stop = (np.array(column) for column in zip(*nodes))
-    return CoverTree(order, vectors[centre], start, stop, np.array(radius), children)
+        if len(inside) <= _LEAF:
+            sizes = np.ones(len(inside), np.int64)
+        else:
+            order[start[node] : stop[node]], sizes = _cover(vectors, inside.copy(), reach)
+        ends = start[node] + np.cumsum(sizes)
+        own = np.arange(len(start), len(start) + len(sizes))
+        children[node] = own
+        start += (ends - sizes).tolist()
+        stop += ends.tolist()
+        radius += [0.0] * len(sizes)
+        waiting += [(child, reach) for child in own[sizes > 1].tolist()]
+    return CoverTree(order, vectors[order], np.array(start), np.array(stop), np.array(radius), children)
+
+
+def _cover(vectors: np.ndarray, inside: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Part vectors into balls of radius ``reach``: the vectors ball by ball, centres first, and the sizes of the balls."""
+    parts, sizes = [], []
+    while len(inside):
+        tried = np.arange(min(_TOGETHER, len(inside)))
+        near = _distances(vectors[inside[tried]] @ vectors[inside].T) <= reach
+        near[tried, tried] = True
+        free, centres = np.ones(len(tried), bool), []
+        for one in tried.tolist():
+            if free[one]:
+                centres.append(one)
+                free &= ~near[one, : len(tried)]
+        covered = near[centres]
+        ball = np.where(covered.any(axis=0), covered.argmax(axis=0), len(centres))
+        by_ball, held = np.argsort(ball, kind="stable"), np.bincount(ball, minlength=len(centres) + 1)
+        done = len(inside) - held[-1]
+        parts.append(inside[by_ball[:done]])
+        sizes.append(held[:-1])
+        inside = inside[by_ball[done:]]
+    return np.concatenate(parts), np.concatenate(sizes)
 
 
 def _distances(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
-def walk(left: CoverTree, right: CoverTree, cosine: float) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of nodes, as arrays, between which every pair of vectors is linked.
+class Links:
+    """Links between spans of places, kept as sums and as the fewest joins that hold the groups together."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.change = np.zeros(size + 1, np.int64)
+        self.joins, self.spans = [], []
+
+    def add(self, start: np.ndarray, stop: np.ndarray, one: np.ndarray, two: np.ndarray) -> None:
+        """Link all places of the spans ``one`` with all of the spans ``two``; a span may be linked with itself."""
+        sizes, own = stop - start, one == two
+        gained = np.bincount(one, sizes[two] - own, len(start)) + np.bincount(two[~own], sizes[one[~own]], len(start))
+        np.add.at(self.change, start, gained.astype(np.int64))
+        np.add.at(self.change, stop, -gained.astype(np.int64))
+        linked = np.unique(np.append(one, two))
+        self.joins.append(np.column_stack([start[linked], start[_groups(one, two, len(start))[linked]]]))
+        self.spans.append(np.column_stack([start[linked], stop[linked]]))
+
+    def totals(self) -> tuple[np.ndarray, np.ndarray]:
+        """The links of each place, and the first place of its group."""
+        nothing = np.zeros((0, 2), np.int64)
+        joins, spans = np.concatenate([nothing, *self.joins]), np.unique(np.concatenate([nothing, *self.spans]), axis=0)
+        sizes = spans[:, 1] - spans[:, 0]
+        heads = np.repeat(spans[:, 0], sizes)
+        inside = np.arange(len(heads)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + heads
+        return np.cumsum(self.change[:-1]), _groups(np.append(joins[:, 0], inside), np.append(joins[:, 1], heads), self.size)
+
+
+def walk(left: CoverTree, right: CoverTree, cosine: float) -> Links:
+    """Link the vectors of two trees, whose places follow each other, or those of one tree (``left is right``).
 
-    Within one tree (``left is right``) each pair comes once, and a node
-    paired with itself stands for all pairs inside it.
+    A node meets all nodes of the other tree that are still open to it at once,
+    and one matrix product settles their children.
     """
-    limit, found, waiting = _distances(np.array(cosine)), [], [(0, 0)]
+    one_tree = left is right
+    shift = 0 if one_tree else len(left.order)
+    links, limit = Links(shift + len(right.order)), _distances(np.array(cosine))
+    waiting = [(0, np.array([0]))]
     while waiting:
-        one, two = waiting.pop()
-        own = left is right and one == two
-        rows = left.children[one] if len(left.children[one]) else np.array([one])
-        columns = right.children[two] if len(right.children[two]) else np.array([two])
-        for at in range(0, len(rows), _ROWS):
-            part = rows[at : at + _ROWS]
-            cosines = left.centres[part] @ right.centres[columns].T
-            away, reach = _distances(cosines), left.radius[part][:, None] + right.radius[columns]
-            if own:
-                same = part[:, None] == columns
-                away[same] = 0
-                cosines[same] = 1
+        node, others = waiting.pop()
+        every, columns = left.below(np.array([node])), right.below(others)
+        for at in range(0, len(every), _TOGETHER):
+            rows = every[at : at + _TOGETHER]
+            cosines = left.unit[left.start[rows]] @ right.unit[right.start[columns]].T
+            away, reach = _distances(cosines), left.radius[rows][:, None] + right.radius[columns]
+            if one_tree:
+                same = rows[:, None] == columns
+                away[same], cosines[same] = 0, 1
             linked = np.where(reach <= 2 * _SLACK, cosines >= cosine, away + reach <= limit - _SLACK)
             open_pairs = ~linked & (reach > 2 * _SLACK) & (away - reach <= limit + _SLACK)
-            if own:
-                later = part[:, None] <= columns
+            if one_tree:
+                later = left.start[rows][:, None] <= right.start[columns]
                 linked &= later
                 open_pairs &= later
-            i, j = np.nonzero(linked)
-            found.append((part[i], columns[j]))
-            waiting += [(int(part[i]), int(columns[j])) for i, j in zip(*np.nonzero(open_pairs))]
-    return found
+            one, two = np.nonzero(linked)
+            if len(one):
+                start = np.append(left.start[rows], right.start[columns] + shift)
+                stop = np.append(left.stop[rows], right.stop[columns] + shift)
+                if one_tree:
+                    start, place = np.unique(start, return_inverse=True)
+                    ends = np.zeros(len(start), np.int64)
+                    ends[place] = stop
+                    links.add(start, ends, place[one], place[len(rows) + two])
+                else:
+                    links.add(start, stop, one, len(rows) + two)
+            waiting += [(int(rows[n]), columns[open_pairs[n]]) for n in np.flatnonzero(open_pairs.any(axis=1))]
+    return links
 
 
 def _linked(table: pa.Table, cosine: float) -> pa.Table:
@@ -158,25 +220,8 @@ def _linked(table: pa.Table, cosine: float) -> pa.Table:
     if not all(map(len, sides)):
         return pa.table({name: pa.array([], pa.int64()) for name in ("vec_id", "links", "head")})
     trees = [build_tree(rows[side]) for side in sides]
-    left, right = trees[0], trees[-1]
-    shift = 0 if left is right else len(sides[0])
-    order = np.concatenate([side[tree.order] for side, tree in zip(sides, trees)])
-    one, two = (np.concatenate(part) for part in zip(*walk(left, right, cosine)))
-    start, stop = left.start[one], left.stop[one]
-    start_two, stop_two = right.start[two] + shift, right.stop[two] + shift
-    own = (start == start_two) & (left is right)
-    change = np.zeros(len(order) + 1, np.int64)
-    np.add.at(change, start, stop_two - start_two - own)
-    np.add.at(change, stop, start_two - stop_two + own)
-    np.add.at(change, start_two[~own], (stop - start)[~own])
-    np.add.at(change, stop_two[~own], (start - stop)[~own])
-    links = np.cumsum(change[:-1])
-    spans = np.unique(np.column_stack([np.append(start, start_two), np.append(stop, stop_two)]), axis=0)
-    sizes = spans[:, 1] - spans[:, 0]
-    heads = np.repeat(spans[:, 0], sizes)
-    inside = np.arange(len(heads)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + heads
-    group = _groups(np.append(start, inside), np.append(start_two, heads), len(order))
-    held = links > 0
+    links, group = walk(trees[0], trees[-1], cosine).totals()
+    order, held = np.concatenate([side[tree.order] for side, tree in zip(sides, trees)]), links > 0
     return pa.table({"vec_id": ids[order][held], "links": links[held], "head": ids[order][group][held]})
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 
 from logscope.llm import similar_vectors
 from logscope.llm.neighbours import nearest_neighbours
@@ -75,3 +76,33 @@ def test_neighbours_are_ranked_by_exact_cosine(spark):
         assert [rank for rank, _, _ in mine] == [1, 2, 3, 4, 5]
         np.testing.assert_allclose([score for _, _, score in mine], -np.sort(-scores)[:5], atol=1e-9)
     assert nearest_neighbours(frame.limit(0), frame.limit(0)).count() == 0
+
+
+def test_most_of_the_nearest_are_found_among_vectors_without_clusters(spark):
+    rows = np.random.default_rng(5).standard_normal((6000, 48))
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(6000), "embedding": pa.array(rows.tolist())}))
+    found = nearest_neighbours(frame, frame.where("vec_id % 50 = 0"), 5).collect()
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    scores = unit[::50] @ unit.T
+    scores[np.arange(120), np.arange(0, 6000, 50)] = -2
+    nearest = {(query * 50, vector) for query, row in enumerate(scores) for vector in np.argsort(-row)[:5].tolist()}
+    assert len(found) == 600
+    assert len(nearest & {(row["query_id"], row["vec_id"]) for row in found}) >= 0.9 * 600
+
+
+def test_links_among_hundreds_of_near_copies_match_all_pairs():
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((3, 16))
+    rows = np.concatenate([centres[n % 3] + rng.standard_normal(16) * 0.3 for n in range(900)]).reshape(-1, 16)
+    rows = np.concatenate([rows, rng.standard_normal((600, 16)), rows[:100]])
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    linked = rows @ rows.T >= 0.93
+    np.fill_diagonal(linked, False)
+    tree = similar_vectors.build_tree(rows)
+    links, group = similar_vectors.walk(tree, tree, 0.93).totals()
+    assert (links == linked[tree.order].sum(axis=1)).all()
+    assert (group[:, None] == group)[linked[np.ix_(tree.order, tree.order)]].all()
+    halves = [similar_vectors.build_tree(rows[half :: 2]) for half in (0, 1)]
+    links, _ = similar_vectors.walk(*halves, 0.93).totals()
+    between = linked[::2, 1::2]
+    assert (links == np.append(between.sum(axis=1)[halves[0].order], between.sum(axis=0)[halves[1].order])).all()
