@@ -4,7 +4,10 @@ Texts are cut before the white space in front of each word; no match of the
 split pattern crosses such a cut. Each distinct piece of the corpus is encoded
 once, by a recursive DuckDB query in each partition: rows of token positions
 join the merge table, and every word contracts its leftmost pair of lowest
-rank until none is left. The texts then look their pieces up in sorted files.
+rank until none is left. Further pairs of that rank follow in the same step,
+which changes nothing where each token of the file encodes to itself. Words are cut
+where no token holds both bytes, so that long ones stay cheap.
+The texts then look their pieces up in sorted files.
 Decoding gathers the distinct runs of ids between word starts and joins their
 bytes by an ordered aggregation.
 """
@@ -37,20 +40,27 @@ with recursive steps as (
     select word, pos, pos + 1 as stop, token, false as done from letters
     union all
     (with now as (select * from steps where not done),
-    best as (
-        select l.word, min((rank << 40) | l.pos) as pair, arg_min(r.pos, (rank << 40) | l.pos) as gone
+    pairs as (
+        select l.word, l.pos, r.pos as gone, r.stop, rank
         from now l
         join now r on l.word = r.word and l.stop = r.pos
         join merges on tokens = (l.token << 32) | r.token
-        group by l.word
+        qualify rank = min(rank) over (partition by l.word)
     ),
-    marked as (
-        select now.*, pair, gone, pos = pair & ((1::bigint << 40) - 1) as grows
-        from now left join best using (word)
+    chained as (
+        select *, row_number() over w as place, coalesce(lag(gone) over w = pos, false) as follows
+        from pairs window w as (partition by word order by pos)
+    ),
+    chosen as (
+        select * from chained
+        qualify (place - max(case when not follows then place end) over (partition by word order by pos)) % 2 = 0
     )
-    select m.word, m.pos, coalesce(r.stop, m.stop), case when m.grows then m.pair >> 40 else m.token end, m.pair is null
-    from marked m left join now r on m.grows and r.word = m.word and r.pos = m.gone
-    where m.pair is null or m.pos <> m.gone)
+    select n.word, n.pos, coalesce(c.stop, n.stop), coalesce(c.rank, n.token), u.word is null
+    from now n
+    left join chosen c on c.word = n.word and c.pos = n.pos
+    left join chosen g on g.word = n.word and g.gone = n.pos
+    left join (select distinct word from chosen) u on u.word = n.word
+    where g.word is null)
 )
 select word, list(token::uinteger order by pos) as ids from steps where done group by word order by word
 """
@@ -80,6 +90,15 @@ def _merges(ranks: dict[bytes, int]) -> pa.Table:
     return pa.table({"tokens": pa.array(tokens, pa.int64()), "rank": pa.array(joined, pa.int64())})
 
 
+def _together(ranks: dict[bytes, int]) -> np.ndarray:
+    """For each two bytes, whether they follow each other in some token."""
+    data, last = np.frombuffer(b"".join(ranks), np.uint8), np.cumsum([len(token) for token in ranks]) - 1
+    inside = np.delete(np.arange(len(data)), last)
+    found = np.zeros((256, 256), bool)
+    found[data[inside], data[inside + 1]] = True
+    return found
+
+
 def encode_texts(documents: DataFrame, rank_file: str, pattern: str = PATTERN) -> DataFrame:
     """Encode ``text`` into ``token_ids``: the ids as little-endian unsigned 32-bit integers.
 
@@ -161,6 +180,7 @@ def _encode_pieces(
     split = regex.compile(pattern).findall
     letters = np.array([ranks[bytes([value])] for value in range(256)], np.int64)
     known = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+    together = _together(ranks)
     engine = _engine()
     engine.register("merge_rows", merges)
     engine.execute("create table merges as select * from merge_rows")
@@ -172,7 +192,7 @@ def _encode_pieces(
                 for piece in part.column("piece").to_pylist()
             ]
             new = list({word for several in words for word in several if word not in known})
-            found = known | dict(zip(new, _contracted(engine, new, letters)))
+            found = known | dict(zip(new, _contracted(engine, new, letters, together)))
             ids = [b"".join([found[word] for word in several]) for several in words]
             yield pa.record_batch([part.column("key"), pa.array(ids, pa.binary())], ["key", "ids"])
 
@@ -181,21 +201,21 @@ def _engine() -> duckdb.DuckDBPyConnection:
     return duckdb.connect(config={"threads": 1, "memory_limit": "200MB"})
 
 
-def _contracted(engine: duckdb.DuckDBPyConnection, words: list[bytes], letters: np.ndarray) -> list[bytes]:
-    """The ids of each word, as bytes."""
+def _contracted(
+    engine: duckdb.DuckDBPyConnection, words: list[bytes], letters: np.ndarray, together: np.ndarray
+) -> list[bytes]:
+    """The ids of each word, as bytes. Words are cut where ``together`` says that no token goes on."""
     if not words:
         return []
-    sizes = np.array([len(word) for word in words])
-    starts = np.repeat(np.cumsum(sizes) - sizes, sizes)
-    rows = {
-        "word": np.repeat(np.arange(len(words)), sizes),
-        "pos": np.arange(len(starts)) - starts,
-        "token": letters[np.frombuffer(b"".join(words), np.uint8)],
-    }
-    engine.register("letters", pa.table(rows))
+    data, ends = np.frombuffer(b"".join(words), np.uint8), np.cumsum([len(word) for word in words])
+    opens = np.append(True, ~together[data[:-1], data[1:]])
+    opens[ends[:-1]] = True
+    starts, part = np.flatnonzero(opens), np.cumsum(opens) - 1
+    engine.register("letters", pa.table({"word": part, "pos": np.arange(len(data)) - starts[part], "token": letters[data]}))
     ids = engine.sql(_ENCODE).to_arrow_table().column("ids").combine_chunks()
-    data, ends = ids.values.to_numpy().astype("<u4").tobytes(), (ids.offsets.to_numpy() * 4).tolist()
-    return [data[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    joined = ids.values.to_numpy().astype("<u4").tobytes()
+    cuts = ids.offsets.to_numpy()[np.append(0, part[ends - 1] + 1)] * 4
+    return [joined[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
 
 
 def _look_up(batches: Iterator[pa.RecordBatch], files: list[tuple[int, str]]) -> Iterator[pa.RecordBatch]:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logscope.llm.tables import sized, spare_name, stored
 from logscope.llm.words import WORD_PATTERN
 from logscope.sources.tables import read_table
 
+DRAWS = 32
+
 
 def source_targets(
     sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), total: float = 1.5, most: float = 2.0
@@ -50,20 +52,29 @@ def document_copies(
     and ``copies``; columns that have these names are replaced. A source is
     repeated at the rate target / size: each document the whole number of
     times, and once more with the remaining fraction as its chance. The chance
-    is drawn from a hash of id and text, so reruns agree.
+    is drawn from a hash of id and text, so reruns agree. Of ``DRAWS`` such
+    draws each source uses the one whose words come nearest to its target,
+    so that a few long documents can't lead a small source astray.
     """
     rows = documents.drop("size", "source_size", "target", "copies")
     counted = rows.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long"))
     sizes = counted.groupBy("source").agg(F.sum("size").alias("source_size"))
-    key = spare_name(rows, "_source")
+    key, draw = spare_name(rows, "_source"), spare_name(rows, "_draw")
     targets = stored(source_targets(sizes, weights, total, most).withColumnRenamed("source", key), "targets")
+    own_source = F.col("source").eqNullSafe(F.col(key))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    chance = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(1 << 32)) / float(1 << 32)
-    return (
-        counted.join(sized(targets, 128), F.col("source").eqNullSafe(F.col(key)), "left")
-        .drop(key)
-        .withColumn("copies", (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("long"))
-    )
+    digest = F.xxhash64(F.lit(seed), "doc_id", "text")
+
+    def copies(number: Column) -> Column:
+        chance = F.pmod(F.xxhash64(number, digest), F.lit(1 << 32)) / float(1 << 32)
+        return (F.floor(rate) + (chance < rate - F.floor(rate)).cast("long")).cast("long")
+
+    misses = F.array(*(F.abs(F.sum(F.col("size") * copies(F.lit(n))) - F.first("target")) for n in range(DRAWS)))
+    drawn = counted.join(sized(targets, 128), own_source).groupBy(key, "source_size", "target").agg(misses.alias("_misses"))
+    best = (F.array_position("_misses", F.array_min("_misses")) - 1).cast("int")
+    chosen = stored(drawn.withColumn(draw, best).drop("_misses"), "draws")
+    whole = counted.join(sized(chosen, 128), own_source, "left")
+    return whole.withColumn("copies", copies(F.col(draw))).drop(key, draw)
 
 
 def mix_sources(documents: DataFrame, **options) -> DataFrame:

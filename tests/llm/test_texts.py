@@ -227,3 +227,25 @@ def test_mixing_meets_targets_and_repeats_itself(spark):
     assert sorted(map(str, rows)) == sorted(map(str, document_copies(documents).collect()))
     mixed = mix_sources(documents)
     assert mixed.columns == documents.columns and mixed.count() == sum(row["copies"] for row in rows)
+
+
+def test_mixing_meets_the_targets_of_small_sources_with_long_documents(spark):
+    rows = [(n, "word " * (2000 if n % 20 == 0 else 3 + n % 9), f"s{n % 4}") for n in range(160)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    taken, target = Counter(), {}
+    for row in document_copies(documents).collect():
+        taken[row["source"]] += row["size"] * row["copies"]
+        target[row["source"]] = row["target"]
+    assert all(abs(taken[source] - target[source]) <= 0.15 * target[source] for source in target if target[source] >= 500)
+
+
+def test_a_very_long_word_gets_the_ids_of_the_public_library():
+    rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ranks = bpe.read_ranks(rank_file)
+    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    letters = np.random.default_rng(4).choice(list("aeinorst"), 100_000)
+    words = ["".join(letters), "a" * 100_001, "".join(letters[:50])]
+    batch = pa.record_batch([pa.array(range(3), pa.int64()), pa.array([word.encode() for word in words])], ["key", "piece"])
+    (encoded,) = bpe._encode_pieces(iter([batch]), ranks, bpe._merges(ranks), bpe.PATTERN)
+    for word, ids in zip(words, encoded.column("ids").to_pylist()):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(word)
