@@ -78,9 +78,11 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and mark with ``exact`` whether the ids decode to the text again.
 
     A null text is encoded like an empty one, to no ids. Every row gives one row.
+    The encoded texts are stored first, so that a task runs one Python step and not two.
     """
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    decoded = decode_tokens(encode_texts(docs, rank_file), rank_file)
+    encoded = encode_texts(docs.select("doc_id", "text", "lang", "source"), rank_file)
+    decoded = decode_tokens(stored(encoded, "encoded-texts"), rank_file)
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "token_ids", exact.alias("exact"))
 
