@@ -141,16 +141,27 @@ def lookup_ranges(
     label: str = "province",
     default: str | None = MISS_LABEL,
     keep_bounds: bool = False,
+    spread: int = 1,
 ) -> DataFrame:
     """Left-join each row of ``frame`` to the rule covering ``frame[number]``.
 
     Every input row gives exactly one output row. ``label`` is the rule's
     label, or ``default`` when no rule covers the number or it is NULL.
     With ``keep_bounds`` the matched rule's ``start_ip`` and ``end_ip`` are
-    kept too (NULL on a miss).
+    kept too (NULL on a miss). Where the rules are not broadcast, ``spread``
+    deals the rows of each bin, by a hash of all columns, to that many tasks with a copy
+    of its rules each, and rows without a number to many more.
     """
     bins = F.broadcast(index.bins) if index.broadcast else index.bins.hint("shuffle_merge")
     probe = frame.withColumn("_r_probe", F.shiftright(F.col(number), index.shift))
+    if spread > 1 and not index.broadcast:
+        # A bin is told apart from its copies by the remainder; rows without a number get negative keys that no rule has.
+        dealt = F.xxhash64(*frame.columns)
+        copies = F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))
+        bins = index.bins.withColumn("_r_copy", copies).withColumn("_r_bin", F.expr(f"_r_bin * {spread} + _r_copy"))
+        bins = bins.drop("_r_copy").hint("shuffle_merge")
+        own = F.col("_r_probe") * spread + F.pmod(dealt, F.lit(spread))
+        probe = probe.withColumn("_r_probe", F.coalesce(own, -1 - F.pmod(dealt, F.lit(1 << 20))))
     cond = (F.col("_r_probe") == F.col("_r_bin")) & F.col(number).between(
         F.col("_r_start"), F.col("_r_end")
     )

@@ -83,9 +83,8 @@ DEDUPE_ACCESS_LOG_SQL = "SELECT DISTINCT line, source_file, received_at FROM acc
 def ingest_access_lines(lines: DataFrame, out_dir: str) -> None:
     """Load access rows into ``out_dir/typed`` (partitioned by event date) and ``out_dir/quarantine``.
 
-    Both writes overwrite what was there, and Spark's file commit protocol
-    makes each of them all-or-nothing, so rerunning after a failure neither
-    loses nor repeats rows. The log arrives roughly in time order, so each
+    Both writes overwrite what was there. A failure may leave them empty or only
+    one of them new, and a rerun then rebuilds both from the log. The log arrives roughly in time order, so each
     scan task holds lines of one or two event dates and writes that many
     files; no shuffle of the log is needed to keep files few.
     """

@@ -32,6 +32,8 @@ from logscope.sources.tables import read_table
 
 _BASE = with_ctes(RULES_CTE, ACCESS_CTE, ATTRIBUTED_CTE)
 
+BIN_COPIES = 16
+
 
 def rule_index(spark: SparkSession, data_dir: str, allow_broadcast: bool = True) -> RangeIndex:
     """Parse, check and index the rules of ``data_dir``."""
@@ -123,13 +125,14 @@ ATTRIBUTE_ACCESS_LINES_SQL = _BASE + "SELECT line, received_at, ip_num, province
 def attribute_access_lines_large_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every access line with its province, the rules staying distributed.
 
-    Lines meet the rule bins in a sort-merge join on the bin; a bin holding
-    a very busy address is split across tasks by adaptive skew handling,
-    with the few rule rows of that bin copied to each piece.
+    Lines meet the rule bins in a sort-merge join. Each bin comes in
+    ``BIN_COPIES`` copies among which its lines are dealt, so a very busy address
+    is spread over as many tasks. Lines without a valid address match no bin
+    and are spread over all tasks.
     """
     index = rule_index(spark, data_dir, allow_broadcast=False)
     lines = access_numbers(spark, data_dir, "line", "received_at")
-    return lookup_ranges(lines, "ip_num", index).select("line", "received_at", "ip_num", "province")
+    return lookup_ranges(lines, "ip_num", index, spread=BIN_COPIES).select("line", "received_at", "ip_num", "province")
 
 
 ATTRIBUTE_ACCESS_LINES_LARGE_RULES_SQL = ATTRIBUTE_ACCESS_LINES_SQL

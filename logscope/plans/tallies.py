@@ -21,7 +21,7 @@ from logscope.sources.jdbc import append_rows, read_id_range, replace_rows
 from logscope.sources.storage import ensure_checkpoint_dir
 from logscope.sources.tables import read_table
 
-RESULT_TABLE = "ipresult"
+RESULT_TABLE = "province_visits"
 
 
 def _tallies(spark: SparkSession, data_dir: str, url: str | None, table: str, properties) -> DataFrame:

@@ -361,7 +361,7 @@ def start_visits_by_province_to_table_stream(
     out_dir: str,
     trigger: Mapping = AVAILABLE_NOW,
     url: str | None = None,
-    table: str = "ipresult",
+    table: str = "province_visits",
     properties: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Running province totals upserted into the result table after each batch."""
