@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from ipaddress import IPv4Address
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,3 +50,17 @@ def ipv4_prefix16(number: Column) -> Column:
         F.shiftright(number, 24).bitwiseAND(255).cast("string"),
         F.shiftright(number, 16).bitwiseAND(255).cast("string"),
     )
+
+
+def holds_address(text: Column, addresses: Sequence[str]) -> Column:
+    """Whether ``text`` holds one of the dotted ``addresses`` anywhere; false for NULL.
+
+    Octets may have leading zeros up to three digits. A digit right before or
+    after makes it another address.
+    """
+    found = F.lit(False)
+    for address in addresses:
+        octets = map(str, IPv4Address(address).packed)
+        padded = (f"0{{0,{3 - len(octet)}}}{octet}" for octet in octets)
+        found = found | text.rlike(r"(?<![0-9])" + r"\.".join(padded) + r"(?![0-9])")
+    return F.coalesce(found, F.lit(False))

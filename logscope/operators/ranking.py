@@ -41,6 +41,22 @@ def number_rows(frame: DataFrame, order: Sequence[Column], name: str = "position
     )
 
 
+def add_running_total(frame: DataFrame, value: str, name: str, block_rows: int = 100_000) -> DataFrame:
+    """Add the sum of ``value`` over all rows with a smaller ``position`` (see :func:`number_rows`) as ``name``.
+
+    Positions are cut into blocks of ``block_rows``. Each block is summed by
+    itself and starts from the total of the blocks before it, of which there
+    is one row per ``block_rows`` rows of the table.
+    """
+    blocked = frame.withColumn("_block", F.floor((F.col("position") - 1) / block_rows))
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocked.groupBy("_block").agg(F.sum(value).alias("_sum"))
+    starts = starts.select("_block", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start"))
+    inside = Window.partitionBy("_block").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    total = F.col("_start") + F.coalesce(F.sum(value).over(inside), F.lit(0))
+    return blocked.join(starts, "_block").withColumn(name, total).drop("_block", "_start")
+
+
 def top_k(frame: DataFrame, order: Sequence[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k.
 

@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from logscope.functions.fields import field, split_fields
 from logscope.functions.times import utc_date
-from logscope.operators.ranking import number_rows, top_k
+from logscope.operators.ranking import add_running_total, number_rows, top_k
 from logscope.operators.records import parse_products as parse_product_fields
 from logscope.operators.records import well_formed_products
 from logscope.plans.sql_parts import PRODUCTS_CTE, with_ctes
@@ -234,6 +235,51 @@ SELECT name, price, reported_at AS valid_from, lead(reported_at) OVER (PARTITION
 FROM changes"""
 
 
+def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products by revenue, in the classes A (the first 80% of it), B (up to 95%) and C (the rest).
+
+    A product belongs to the class that the revenue of the products before it
+    has reached. Repeated reports count once. Sums are exact decimals, with
+    prices of up to 8 decimal places; prices of 10^19 and more are left out.
+    """
+    reports = parse_product_fields(_reports(spark, data_dir).distinct()).where("not malformed")
+    price = field(split_fields("line", " "), 1).try_cast("decimal(27,8)")
+    sales = reports.withColumn("_price", price).where(F.col("_price").isNotNull())
+    revenue = F.sum(F.col("_price") * F.col("amount")).cast("decimal(34,8)")
+    per_name = sales.groupBy("name").agg(F.sum("amount").alias("units"), revenue.alias("_revenue"))
+    numbered = number_rows(per_name, [F.col("_revenue").desc(), F.col("name").asc()])
+    every = numbered.agg(F.sum("_revenue").cast("decimal(34,8)").alias("_all"))
+    ranked = add_running_total(numbered, "_revenue", "_before").join(F.broadcast(every))
+    before, total = F.col("_before").cast("decimal(34,8)"), F.col("_all")
+    revenue_class = F.when(before * 5 < total * 4, "A").when(before * 20 < total * 19, "B").otherwise("C")
+    return ranked.select(
+        "name",
+        "units",
+        F.col("_revenue").cast("double").alias("revenue"),
+        F.try_divide(F.col("_revenue").cast("double"), total.cast("double")).alias("share"),
+        "position",
+        revenue_class.alias("revenue_class"),
+    )
+
+
+PRODUCT_REVENUE_CLASSES_SQL = _BASE + r"""
+, reports AS (
+  SELECT DISTINCT line, reported_at, source, name, amount FROM good_products
+), sales AS (
+  SELECT name, sum(amount)::BIGINT AS units,
+         sum(CAST(string_split(line, ' ')[2] AS DECIMAL(20,8)) * amount)::DECIMAL(34,8) AS exact
+  FROM reports GROUP BY name
+), ranked AS (
+  SELECT *, row_number() OVER (ORDER BY exact DESC, name) AS position, (sum(exact) OVER ())::DECIMAL(34,8) AS total,
+         (coalesce(sum(exact) OVER (ORDER BY exact DESC, name ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0))
+           ::DECIMAL(34,8) AS before
+  FROM sales
+)
+SELECT name, units, exact::DOUBLE AS revenue, exact::DOUBLE / nullif(total::DOUBLE, 0) AS share, position,
+       CASE WHEN before * 5 < total * 4 THEN 'A' WHEN before * 20 < total * 19 THEN 'B' ELSE 'C' END AS revenue_class
+FROM ranked"""
+
+
 def approx_price_quantiles(
     spark: SparkSession,
     data_dir: str,

@@ -9,6 +9,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from logscope.operators.ranges import merge_ranges, network_blocks
+from logscope.operators.ranking import add_running_total
 from logscope.plans import products, rules
 
 SPACE = 1 << 32
@@ -124,3 +125,24 @@ def test_price_history_is_the_same_in_any_order_and_corrected_by_late_reports(sp
         spark.createDataFrame([(f"{n} {p} {a}", at, "feed_a") for n, p, a, at in reports], "line string, reported_at timestamp, source string")
     )
     assert {row["name"]: row["price"] for row in latest.collect()} == last
+
+
+def test_revenue_classes_follow_exact_sums(spark):
+    """Products are made up; the class borders fall exactly on 80% and 95% of the revenue."""
+    folder = tempfile.mkdtemp(prefix="revenue-")
+    at = datetime(2026, 12, 5)
+    sales = [("kite 0.10 700", at), ("kite 0.10 700", at), ("kite 0.1 100", at), ("jar 1.5 10", at), ("cup 5 1", at), ("ash 0 9", None)]
+    rows = [(line, when, "feed") for line, when in sales] + [("bad  1 1", at, "feed"), (None, at, "feed")]
+    schema = "line string, reported_at timestamp, source string"
+    for order in (rows, rows[::-1]):
+        spark.createDataFrame(order, schema).write.mode("overwrite").parquet(f"{folder}/product_lines.parquet")
+        got = sorted(products.product_revenue_classes(spark, folder).collect(), key=lambda row: row["position"])
+        assert [tuple(row) for row in got] == [
+            ("kite", 800, 80.0, 0.8, 1, "A"), ("jar", 10, 15.0, 0.15, 2, "B"), ("cup", 1, 5.0, 0.05, 3, "C"), ("ash", 9, 0.0, 0.0, 4, "C"),
+        ]
+
+
+def test_running_totals_cross_blocks(spark):
+    frame = spark.createDataFrame([(n, n * n) for n in range(1, 30)], "position long, value long")
+    got = add_running_total(frame, "value", "before", block_rows=4).collect()
+    assert {row["position"]: row["before"] for row in got} == {n: sum(m * m for m in range(1, n)) for n in range(1, 30)}
