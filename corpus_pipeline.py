@@ -78,12 +78,15 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the texts, and mark with ``exact`` whether the ids decode to the text again.
 
     A null text is encoded like an empty one, to no ids. Every row gives one row.
-    The encoded texts are stored first, so that a task runs one Python step and not two.
+    The ids are stored first, so that a task runs one Python step and not two.
+    Of each text only a digest goes with them, which the decoded bytes are compared with.
     """
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoded = encode_texts(docs.select("doc_id", "text", "lang", "source"), rank_file)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    encoded = encoded.select("doc_id", "lang", "source", "token_ids", digest)
     decoded = decode_tokens(stored(encoded, "encoded-texts"), rank_file)
-    exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
+    exact = F.sha2("decoded", 256) == F.col("digest")
     return decoded.select("doc_id", "lang", "source", "token_ids", exact.alias("exact"))
 
 

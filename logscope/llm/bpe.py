@@ -238,14 +238,14 @@ def _gathered(values: pa.Array, where: np.ndarray, first: np.ndarray) -> pa.Arra
 
 def _decode(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     engine = _engine()
-    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.int64()), "piece": pa.array(ranks, pa.binary())})
+    vocabulary = pa.table({"id": pa.array(ranks.values(), pa.uint32()), "piece": pa.array(ranks, pa.binary())})
     engine.register("vocabulary_rows", vocabulary)
     engine.execute("create table vocabulary as select * from vocabulary_rows")
     opens = np.zeros(max(ranks.values(), default=0) + 1, bool)
     opens[[rank for token, rank in ranks.items() if token[:1] in (b" ", b"\n")]] = True
-    for batch in slices(batches, "token_ids", 4 << 20):
+    for batch in slices(batches, "token_ids"):
         data, offsets = text_bytes(batch.column("token_ids"))
-        ids = np.frombuffer(data.tobytes(), "<u4").astype(np.int64)
+        ids = data.view("<u4")
         new = opens[np.minimum(ids, len(opens) - 1)]
         bounds = offsets // 4
         new[bounds[bounds < len(ids)]] = True

@@ -9,6 +9,7 @@ import random
 import re
 import struct
 import tempfile
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -249,3 +250,18 @@ def test_a_very_long_word_gets_the_ids_of_the_public_library():
     (encoded,) = bpe._encode_pieces(iter([batch]), ranks, bpe._merges(ranks), bpe.PATTERN)
     for word, ids in zip(words, encoded.column("ids").to_pylist()):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(word)
+
+
+def test_decoding_many_ids_takes_little_memory():
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    tokens = sorted(ranks, key=ranks.get)
+    ids = np.random.default_rng(5).integers(0, len(tokens), (40, 50_000)).astype("<u4")
+    batch = pa.record_batch([pa.array([row.tobytes() for row in ids])], ["token_ids"])
+    tracemalloc.start()
+    decoded, start = [], tracemalloc.get_traced_memory()[0]
+    for part in bpe._decode(iter([batch]), ranks):
+        decoded += part.column("decoded").to_pylist()
+    held, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert decoded == [b"".join([tokens[n] for n in row]) for row in ids.tolist()]
+    assert peak - held < 40e6
