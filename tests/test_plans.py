@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from logscope.plans import provinces, tallies, visits
+from logscope.plans import clients, provinces, tallies, visits
 
 
 @pytest.fixture
@@ -40,3 +40,8 @@ def test_top_pages_limit_groups_on_both_sides_of_the_shuffle(no_aqe, sf001):
     plan = _plan(visits.top_pages_per_subject(no_aqe, sf001))
     assert plan.count("WindowGroupLimit") == 2
     assert "Python" not in plan
+
+
+def test_related_pages_order_the_views_of_a_session_once(no_aqe, sf0001):
+    plan = _plan(clients.related_pages(no_aqe, sf0001))
+    assert plan.count("Window [lag(_last#") == 1
